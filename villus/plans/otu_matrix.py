@@ -30,6 +30,7 @@ from villus.operators.joins import join_known_otus, join_matrix_taxonomy
 from villus.operators.reshape import DEFAULT_MAX_LABELS, cells_to_map, label_array, mean_cells
 from villus.operators.scope import distinct_animal_ids, scope_counts
 from villus.schemas import RANKS
+from villus.sources import extracts
 from villus.sources.lab_tables import LabTables
 
 FARM_PROJECTS = ("PRJ0000001",)
@@ -194,3 +195,47 @@ def otu_sample_labels(
 def matrix_column_names(sample_labels: list[str] | None = None) -> list[str]:
     """Column names of the flat matrix: ``OTU``, labels ascending, then ranks."""
     return ["OTU", *sorted(sample_labels or []), *RANKS]
+
+
+# Reference SQL (DuckDB, lab tables as views under their names) for the long
+# forms, with the default studies.  The sample pattern and cuts are written
+# with RE2 and code-point substrings.
+_KEPT_COUNTS_SQL = """
+kept AS (
+  SELECT otu AS "OTU",
+         substring(sampleid, 1, greatest(length(sampleid) - 2, 0)) AS "SampleID",
+         sampleid AS raw,
+         CASE WHEN isnan(value) THEN NULL ELSE value END AS v
+  FROM otucount
+  WHERE otu IN (SELECT otu FROM taxonomy)
+    AND regexp_matches(sampleid, '^[^\\n]*[A-Z]-[A-Z]\\n?$')
+    AND substring(sampleid, 1, greatest(length(sampleid) - {cut}, 0))
+        IN (SELECT "AnimalID" FROM scoped WHERE "AnimalID" IS NOT NULL)
+)"""
+
+_FARM_SCOPE_SQL = """
+scoped AS (
+  SELECT DISTINCT "AnimalID" FROM ({animals}) a
+  WHERE "KitID" IN (SELECT "KitID" FROM ({kits}) k WHERE "ProjectID" IN ({projects}))
+)"""
+
+PROD_OTU_LONG_SQL = (
+    "WITH" + _FARM_SCOPE_SQL.format(
+        animals=extracts.SCAN_ANIMALS_PROD_SQL, kits=extracts.SCAN_KITS_PROD_SQL, projects="'PRJ0000001'"
+    ) + "," + _KEPT_COUNTS_SQL.format(cut=3)
+    + '\nSELECT "OTU", "SampleID", avg(v) AS "Value" FROM kept WHERE v IS NOT NULL GROUP BY "OTU", "SampleID"'
+)
+
+PETS_OTU_LONG_SQL = (
+    "WITH" + _FARM_SCOPE_SQL.format(
+        animals=extracts.SCAN_ANIMALS_PETS_SQL, kits=extracts.SCAN_KITS_PETS_SQL, projects="'PRJ0000002'"
+    ) + "," + _KEPT_COUNTS_SQL.format(cut=6)
+    + '\nSELECT "OTU", "SampleID", avg(v) AS "Value" FROM kept WHERE v IS NOT NULL GROUP BY "OTU", "SampleID"'
+)
+
+FARM_SAMPLE_LABELS_SQL = (
+    "WITH" + _FARM_SCOPE_SQL.format(
+        animals=extracts.SCAN_ANIMALS_PROD_SQL, kits=extracts.SCAN_KITS_PROD_SQL, projects="'PRJ0000001'"
+    ) + "," + _KEPT_COUNTS_SQL.format(cut=3)
+    + '\nSELECT "SampleID" AS "Label", count(DISTINCT raw) AS "RawIDs" FROM kept WHERE v IS NOT NULL GROUP BY 1'
+)

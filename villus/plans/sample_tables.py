@@ -42,6 +42,7 @@ from villus.operators.reshape import (
 )
 from villus.operators.scope import distinct_animal_ids, scope_by_animal
 from villus.schemas import PETS_SAMPLE_TABLE_COLUMNS, PROD_SAMPLE_TABLE_COLUMNS
+from villus.sources import extracts
 from villus.sources.lab_tables import LabTables
 
 FARM_PROJECTS = ("PRJ0000001",)
@@ -238,3 +239,125 @@ def pets_sample_table_strict(
     """The pet sample table without rows whose own project is not listed."""
     return pets_sample_table(spark, folder, project_ids, strict_project=True)
 
+
+
+# Reference SQL (DuckDB, lab tables as views under their names) for the pet
+# sample table of the default study.
+_PETS_SAMPLE_SQL = """
+WITH projects_x AS ({projects}), kits AS ({kits}), pets AS ({pets}), micro AS ({micro}),
+scoped AS (
+  SELECT DISTINCT "AnimalID" FROM pets
+  WHERE "KitID" IN (SELECT "KitID" FROM kits WHERE "ProjectID" IN ('PRJ0000002'))
+),
+m AS (
+  SELECT regexp_replace("SampleID", '-M(\\n?)$', '\\1') AS sid, * FROM micro
+  WHERE "AnimalID" IN (SELECT "AnimalID" FROM scoped WHERE "AnimalID" IS NOT NULL)
+     OR ("AnimalID" IS NULL AND EXISTS (SELECT 1 FROM scoped WHERE "AnimalID" IS NULL))
+),
+l AS (
+  SELECT p.*, k."ProjectID", k."GroupingVariable", k."Value"
+  FROM pets p LEFT JOIN kits k ON p."KitID" = k."KitID"
+)
+SELECT m.sid AS "SampleID", l."KitID", l."Name", l."LocationCity", l."Breed", l."Species",
+       l."AgeYears", l."SampleTime", l."Sex", l."ProjectID", l."GroupingVariable", l."Value",
+       m."RunID", m."SampleLocation", m."AlphaShannon", m."AlphaObserved",
+       coalesce(l."AnimalID", m."AnimalID") AS "AnimalID",
+       pr."AnimalType", pr."GeneticLine", pr."Client", pr."ExternalClient", pr."Country", pr."SamplingDate"
+FROM l JOIN m ON l."AnimalSampleID" = rtrim(m.sid, 'F')
+LEFT JOIN projects_x pr ON l."ProjectID" = pr."ProjectID"
+{where}"""
+
+PETS_SAMPLE_TABLE_SQL = _PETS_SAMPLE_SQL.format(
+    projects=extracts.SCAN_PROJECTS_SQL, kits=extracts.SCAN_KITS_PETS_SQL,
+    pets=extracts.SCAN_ANIMALS_PETS_SQL, micro=extracts.SCAN_MICROBIOME_SQL, where="",
+)
+
+PETS_SAMPLE_TABLE_STRICT_SQL = _PETS_SAMPLE_SQL.format(
+    projects=extracts.SCAN_PROJECTS_SQL, kits=extracts.SCAN_KITS_PETS_SQL,
+    pets=extracts.SCAN_ANIMALS_PETS_SQL, micro=extracts.SCAN_MICROBIOME_SQL,
+    where="WHERE l.\"ProjectID\" IN ('PRJ0000002')",
+)
+
+# Reference SQL for the farm sample table of the default study; label maps are
+# built with DuckDB's map_from_entries over every label found in any study.
+_ASSAY_PIVOT_SQL = """
+{p}_rows AS (SELECT * FROM ({scan}) WHERE "SampleID" IS NOT NULL),
+{p}_first AS (
+  SELECT "SampleID", {firsts}, min("UniqueKey") AS "UniqueKey" FROM {p}_rows GROUP BY "SampleID"
+),
+{p}_kept AS (SELECT * FROM {p}_first WHERE {complete}),
+{p}_cells AS (
+  SELECT "SampleID", replace("{label}", ' ', '') AS label, arg_min("{value}", "UniqueKey") AS v
+  FROM {p}_rows
+  WHERE "{label}" IS NOT NULL AND "{value}" IS NOT NULL AND "SampleID" IN (SELECT "SampleID" FROM {p}_kept)
+  GROUP BY "SampleID", "{label}"
+),
+{p}_labels AS (SELECT DISTINCT label FROM {p}_cells),
+{p}_null AS (
+  SELECT map_from_entries(list(struct_pack(k := label, v := NULL::DOUBLE) ORDER BY label)) AS m
+  FROM {p}_labels
+),
+{p}_pivot AS (
+  SELECT regexp_replace(k."SampleID", '-{letter}(\\n?)$', '\\1') AS "SampleID", {index},
+         (SELECT map_from_entries(list(struct_pack(k := l.label, v := c.v) ORDER BY l.label))
+          FROM {p}_labels l LEFT JOIN {p}_cells c ON c."SampleID" = k."SampleID" AND c.label = l.label)
+         AS "{out}"
+  FROM {p}_kept k
+  WHERE k."AnimalID" IN (SELECT "AnimalID" FROM scoped)
+)"""
+
+
+def _first(cols):
+    return ", ".join(
+        f'arg_min("{c}", "UniqueKey") FILTER (WHERE "{c}" IS NOT NULL) AS "{c}"' for c in cols
+    )
+
+
+def _complete(cols):
+    return " AND ".join(f'"{c}" IS NOT NULL' for c in cols)
+
+
+PROD_SAMPLE_TABLE_SQL = (
+    "WITH projects_x AS (" + extracts.SCAN_PROJECTS_SQL + "),\n"
+    "kits AS (" + extracts.SCAN_KITS_PROD_SQL + "),\n"
+    "animals AS (" + extracts.SCAN_ANIMALS_PROD_SQL + "),\n"
+    "micro AS (" + extracts.SCAN_MICROBIOME_SQL + "),\n"
+    "scoped AS (SELECT DISTINCT \"AnimalID\" FROM animals WHERE \"KitID\" IN "
+    "(SELECT \"KitID\" FROM kits WHERE \"ProjectID\" IN ('PRJ0000001'))),"
+    + _ASSAY_PIVOT_SQL.format(
+        p="g", scan=extracts.SCAN_GENE_EXPRESSION_SQL, firsts=_first(GENE_ATTRIBUTES),
+        complete=_complete(GENE_ATTRIBUTES), label="TargetGene", value="DeltaCq", letter="G",
+        index='k."PlateCode", k."AnimalID", k."SampleLocation"', out="Genes",
+    ) + ","
+    + _ASSAY_PIVOT_SQL.format(
+        p="h", scan=extracts.SCAN_HISTO_SQL, firsts=_first(HISTO_ATTRIBUTES),
+        complete=_complete(HISTO_ATTRIBUTES + ("UniqueKey",)), label="Score", value="Value", letter="H",
+        index='k."ResearchNumber", k."UniqueKey"', out="Scores",
+    ) + """,
+m AS (
+  SELECT regexp_replace("SampleID", '-M(\\n?)$', '\\1') AS "SampleID", "AnimalID", "RunID",
+         "SampleLocation", "AlphaShannon", "AlphaObserved"
+  FROM micro WHERE "AnimalID" IN (SELECT "AnimalID" FROM scoped)
+),
+j AS (
+  SELECT m."SampleID", m."RunID", m."AlphaShannon", m."AlphaObserved", g."PlateCode",
+         coalesce(g."Genes", (SELECT m FROM g_null)) AS "Genes",
+         coalesce(m."AnimalID", g."AnimalID") AS "AnimalID",
+         coalesce(m."SampleLocation", g."SampleLocation") AS "SampleLocation",
+         h."ResearchNumber", h."UniqueKey", coalesce(h."Scores", (SELECT m FROM h_null)) AS "Scores"
+  FROM m LEFT JOIN g_pivot g ON m."SampleID" = g."SampleID"
+  LEFT JOIN h_pivot h ON m."SampleID" = h."SampleID"
+),
+ak AS (
+  SELECT a.*, k."ProjectID", k."Treatment", k."TreatmentNumber", k."Age", k."Farm", k."FarmLocation"
+  FROM animals a LEFT JOIN kits k ON a."KitID" = k."KitID"
+)
+SELECT j."SampleID", ak."AnimalID", ak."Identifier", ak."KitID", ak."Sex", ak."House", ak."Pen",
+       ak."Panels", ak."ProjectID", ak."Treatment", ak."TreatmentNumber", ak."Age", ak."Farm",
+       ak."FarmLocation", j."RunID", j."AlphaShannon", j."AlphaObserved", j."PlateCode", j."Genes",
+       j."SampleLocation", j."ResearchNumber", j."UniqueKey", j."Scores",
+       p."AnimalType", p."GeneticLine", p."Client", p."ExternalClient", p."Country", p."SamplingDate"
+FROM ak JOIN j ON ak."AnimalID" = j."AnimalID"
+LEFT JOIN projects_x p ON ak."ProjectID" = p."ProjectID"
+"""
+)

@@ -29,6 +29,7 @@ from villus.operators.order import rank_by
 from villus.plans import sample_tables as st
 from villus.plans.otu_matrix import FARM_PROJECTS, PET_PROJECTS, otu_long, scoped_animal_ids
 from villus.schemas import RANKS
+from villus.sources import extracts
 from villus.sources.lab_tables import LabTables
 
 # A kit list that mixes a study ID with a legacy hyphenated one.
@@ -299,3 +300,73 @@ def join_composite_key(spark: SparkSession, folder: str, project_ids: Sequence[s
     paired = merge(micro_null, gene_null, on=bucket)
     return keyed.unionByName(paired.select(*keyed.columns))
 
+
+
+# Reference SQL (DuckDB, lab tables as views under their names) for steps with
+# a fixed result, using the default studies.
+SCOPED_FARM_ANIMALS_SQL = (
+    "SELECT * FROM (" + extracts.SCAN_ANIMALS_PROD_SQL + ") a WHERE \"KitID\" IN "
+    "(SELECT \"KitID\" FROM (" + extracts.SCAN_KITS_PROD_SQL + ") k WHERE \"ProjectID\" IN ('PRJ0000001'))"
+)
+
+SCOPED_PET_ANIMAL_IDS_SQL = (
+    "SELECT DISTINCT \"AnimalID\" FROM (" + extracts.SCAN_ANIMALS_PETS_SQL + ") a WHERE \"KitID\" IN "
+    "(SELECT \"KitID\" FROM (" + extracts.SCAN_KITS_PETS_SQL + ") k WHERE \"ProjectID\" IN ('PRJ0000002'))"
+)
+
+KITS_OF_PROJECTS_SQL = (
+    "SELECT * FROM (" + extracts.SCAN_KITS_PROD_SQL + ") k "
+    "WHERE \"ProjectID\" IN ('PRJ0000001', 'BR-19-0000')"
+)
+
+WELL_FORMED_COUNTS_SQL = (
+    "SELECT * FROM otucount WHERE regexp_matches(sampleid, '^[^\\n]*[A-Z]-[A-Z]\\n?$')"
+)
+
+CUT_SAMPLE_IDS_SQL = (
+    "SELECT sampleid, substring(sampleid, 1, greatest(length(sampleid) - 2, 0)) AS \"Cut2\", "
+    "substring(sampleid, 1, greatest(length(sampleid) - 3, 0)) AS \"Cut3\", "
+    "substring(sampleid, 1, greatest(length(sampleid) - 6, 0)) AS \"Cut6\" FROM otucount"
+)
+
+STRIPPED_MICROBIOME_IDS_SQL = (
+    "SELECT sampleid, regexp_replace(sampleid, '-M(\\n?)$', '\\1') AS \"StrippedID\" FROM microbiome"
+)
+
+PET_SAMPLING_IDS_SQL = (
+    "SELECT s AS \"SampleID\", rtrim(s, 'F') AS \"AnimalSampleID\" FROM ("
+    "SELECT regexp_replace(\"SampleID\", '-M(\\n?)$', '\\1') AS s FROM ("
+    + extracts.SCAN_MICROBIOME_SQL + "))"
+)
+
+SAMPLE_LOCATION_KEYS_SQL = (
+    "SELECT \"SampleID\", \"SampleID\" || '-' || \"SampleLocation\" AS \"Key\" FROM ("
+    + extracts.SCAN_MICROBIOME_SQL + ")"
+)
+
+ANIMALS_WITH_KITS_SQL = (
+    "SELECT a.*, k.\"ProjectID\", k.\"Treatment\", k.\"TreatmentNumber\", k.\"Age\", k.\"Farm\", "
+    "k.\"FarmLocation\" FROM (" + extracts.SCAN_ANIMALS_PROD_SQL + ") a LEFT JOIN ("
+    + extracts.SCAN_KITS_PROD_SQL + ") k ON a.\"KitID\" = k.\"KitID\""
+)
+
+KITS_WITH_PROJECTS_SQL = (
+    "SELECT k.*, p.\"AnimalType\", p.\"GeneticLine\", p.\"Client\", p.\"ExternalClient\", p.\"Country\", "
+    "p.\"SamplingDate\" FROM (" + extracts.SCAN_KITS_PROD_SQL + ") k LEFT JOIN ("
+    + extracts.SCAN_PROJECTS_SQL + ") p ON k.\"ProjectID\" = p.\"ProjectID\""
+)
+
+KNOWN_OTU_COUNTS_SQL = (
+    "SELECT sampleid, otu AS \"OTU\", CASE WHEN isnan(value) THEN NULL ELSE value END AS value, uniquekey "
+    "FROM otucount WHERE otu IN (SELECT otu FROM taxonomy)"
+)
+
+HISTOLOGY_FIRSTS_SQL = (
+    "SELECT \"SampleID\", "
+    + ", ".join(
+        f'arg_min("{c}", "UniqueKey") FILTER (WHERE "{c}" IS NOT NULL) AS "{c}"'
+        for c in ("AnimalID", "SampleLocation", "ResearchNumber")
+    )
+    + ", min(\"UniqueKey\") AS \"UniqueKey\" FROM (" + extracts.SCAN_HISTO_SQL + ") "
+    "WHERE \"SampleID\" IS NOT NULL GROUP BY \"SampleID\""
+)

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from villus.schemas import ANIMALS_PROD, HISTO
+from villus.schemas import ANIMALS_PROD, HISTO, TABLES
 from villus.sources.lab_tables import dedupe_by_key, read_source, relabel, scan
 
 
@@ -72,3 +72,38 @@ def dedupe_animals(spark: SparkSession, folder: str) -> DataFrame:
     """Farm animals under source names, one row per declared key."""
     df = read_source(spark, folder, "animals_prod")
     return dedupe_by_key(df, ANIMALS_PROD.key)
+
+
+def _nan_null(c) -> str:
+    name = f'"{c.source}"'
+    if c.dtype.simpleString() == "double":
+        return f"CASE WHEN isnan({name}) THEN NULL ELSE {name} END"
+    return name
+
+
+def scan_sql(spec) -> str:
+    """DuckDB SQL for the extract of one table: display names, NaN as null, one row per key."""
+    cols = ", ".join(f"{_nan_null(c)} AS \"{c.display}\"" for c in spec.scan_columns())
+    if spec.key is None:
+        return f"SELECT {cols} FROM {spec.name}"
+    display = [c.display for c in spec.scan_columns()]
+    key = spec.display_key()
+    order = ", ".join(f'"{d}" NULLS FIRST' for d in display if d != key) or f'"{key}"'
+    return (
+        f"SELECT {', '.join(chr(34) + d + chr(34) for d in display)} FROM ("
+        f"SELECT *, row_number() OVER (PARTITION BY \"{key}\" ORDER BY {order}) AS rn "
+        f"FROM (SELECT {cols} FROM {spec.name})) WHERE rn = 1"
+    )
+
+
+# Reference SQL (DuckDB, tables as views under their names) for each extract.
+SCAN_PROJECTS_SQL = scan_sql(TABLES["projects"])
+SCAN_KITS_PROD_SQL = scan_sql(TABLES["kits_prod"])
+SCAN_KITS_PETS_SQL = scan_sql(TABLES["kits_pets"])
+SCAN_ANIMALS_PROD_SQL = scan_sql(TABLES["animals_prod"])
+SCAN_ANIMALS_PETS_SQL = scan_sql(TABLES["animals_pets"])
+SCAN_MICROBIOME_SQL = scan_sql(TABLES["microbiome"])
+SCAN_HISTO_SQL = scan_sql(TABLES["histo"])
+SCAN_GENE_EXPRESSION_SQL = scan_sql(TABLES["geneexpression"])
+SCAN_TAXONOMY_SQL = scan_sql(TABLES["taxonomy"])
+SCAN_OTU_COUNTS_SQL = scan_sql(TABLES["otucount"])
