@@ -1,0 +1,6 @@
+"""Streaming sources.
+
+Every lab table is a bounded warehouse table and every dataset is rebuilt
+whole from one snapshot, so the library has no streaming jobs: a run reads a
+staged snapshot (:mod:`villus.sources.warehouse`) in batch.
+"""
