@@ -1,8 +1,11 @@
-"""Joins of the dataset builds, and the one place a broadcast is forced.
-
-Only a side with a proven row bound is broadcast explicitly; every other join
-is left to the planner, where adaptive execution turns a shuffle join into a
-broadcast only after measuring the real size of the small side.
+"""Joins of the dataset builds.
+
+No join forces a broadcast.  Spark broadcasts a side only when its size,
+estimated from file statistics at planning or measured at run time by
+adaptive execution, is under ``spark.sql.autoBroadcastJoinThreshold``;
+beyond that it shuffles both sides.  The fixed-size taxonomy is therefore
+broadcast, and a study's kits or animals are broadcast only while they are
+small.
 """
 
 from __future__ import annotations
@@ -13,19 +16,6 @@ from pyspark.sql import functions as F
 from villus.functions.columns import merge, q
 from villus.schemas import RANKS
 
-# Largest table broadcast without measuring it first.
-BROADCAST_MAX_ROWS = 200_000
-
-
-def broadcast_if_bounded(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``df`` marked for broadcast if it has at most ``max_rows`` rows.
-
-    The check is one small job that stops after ``max_rows + 1`` rows; above
-    the bound the planner chooses as usual (shuffle join or adaptive broadcast).
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
 
 def join_animal_kits(animals: DataFrame, kits: DataFrame) -> DataFrame:
     """Every animal with its kit's attributes, or nulls (left join on ``KitID``)."""
@@ -40,17 +30,16 @@ def join_project_metadata(rows: DataFrame, projects: DataFrame) -> DataFrame:
 def join_known_otus(counts: DataFrame, taxonomy_otus: DataFrame) -> DataFrame:
     """Count rows whose ``OTU`` has a taxonomy row; each kept row once.
 
-    Taxonomy has a fixed size, so its key list is broadcast after a row-count
-    check and the semi join runs map-side, without shuffling the counts.
+    Taxonomy has a fixed size, so the planner broadcasts its key list and the
+    semi join runs map-side, without shuffling the counts.
     """
     known = taxonomy_otus.select(F.col("OTU").alias("__otu")).distinct()
-    known = broadcast_if_bounded(known)
     return counts.join(known, counts["OTU"] == known["__otu"], "left_semi")
 
 
 def join_matrix_taxonomy(matrix: DataFrame, taxonomy: DataFrame) -> DataFrame:
     """Append the seven taxonomy ranks to each OTU row (inner join on ``OTU``)."""
-    ranks = broadcast_if_bounded(taxonomy.select("OTU", *RANKS))
+    ranks = taxonomy.select("OTU", *RANKS)
     return matrix.join(ranks, "OTU", "inner").select(
         *[q(c) for c in matrix.columns], *[q(r) for r in RANKS]
     )

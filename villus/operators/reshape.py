@@ -8,13 +8,13 @@ and each map is built inside one group without a cross join:
 
 1. cells are aggregated to one value per (row key, label) with partial
    aggregation before the shuffle,
-2. each row key collects its own sorted (label, value) entries,
-3. the labels it lacks are found with a hash-based ``array_except`` against the
-   label list and merged in with the fill value; both runs are sorted, so the
-   final ``sort_array`` is a linear merge.
+2. each row key collects its own (label, value) entries,
+3. they are laid over a map of every label to the fill value with
+   ``map_zip_with``, which matches keys through a hash table and keeps the
+   label order, so no sort and no per-label lookup scan is needed.
 
-The label list comes from a scalar subquery: Spark evaluates it once per query
-and inlines the result.  It is bounded by ``max_labels`` and fails clearly
+The map of every label comes from a scalar subquery: Spark evaluates it once
+per query and inlines the result.  It is bounded by ``max_labels`` and fails clearly
 beyond, like Spark's own pivot; the long forms serve studies wider than that.
 """
 
@@ -116,16 +116,15 @@ def first_value_cells(
     return kept.groupBy(key, label).agg(F.min_by(q(value), q(order)).alias(value))
 
 
-def label_array(
+def label_list(
     cells: DataFrame, label: str, max_labels: int = DEFAULT_MAX_LABELS, compact: bool = False
-) -> Column:
-    """Sorted distinct non-null labels of ``cells`` as an array column.
+) -> DataFrame:
+    """One row, one column ``labels``: the sorted distinct non-null labels of ``cells``.
 
-    Evaluated once per query as a scalar subquery.  At most ``max_labels + 1``
-    labels ever reach the single task that builds the list; more than
-    ``max_labels`` fails the query instead of silently widening it.  With
-    ``compact`` the labels lose their space characters, and two labels that
-    are then equal ignoring case fail the query, naming both.
+    At most ``max_labels + 1`` labels ever reach the single task that builds
+    the list; more than ``max_labels`` fails the query instead of silently
+    widening it.  With ``compact`` the labels lose their space characters, and
+    two labels that are then equal ignoring case fail the query, naming both.
     """
     distinct = (
         cells.select(q(label).alias("label")).where(F.col("label").isNotNull()).distinct()
@@ -152,36 +151,67 @@ def label_array(
                 )),
             ).otherwise(F.sort_array("labels")).alias("labels")
         )
-    return checked.scalar()
+    return checked
+
+
+def label_array(
+    cells: DataFrame, label: str, max_labels: int = DEFAULT_MAX_LABELS, compact: bool = False
+) -> Column:
+    """The label list of :func:`label_list` as an array column (a scalar subquery).
+
+    Spark evaluates it once per query and inlines the result.
+    """
+    return label_list(cells, label, max_labels, compact).scalar()
+
+
+def filled_label_map(
+    cells: DataFrame, label: str, fill: float | None, max_labels: int = DEFAULT_MAX_LABELS,
+    compact: bool = False,
+) -> Column:
+    """A map from every label to ``fill``, keys ascending, as a scalar subquery."""
+    listed = label_list(cells, label, max_labels, compact)
+    filled = listed.select(
+        F.map_from_arrays(
+            F.col("labels"), F.array_repeat(F.lit(fill).cast("double"), F.size("labels"))
+        ).alias("filled")
+    )
+    return filled.scalar()
+
+
+def merge_into(filled: Column, entries: Column) -> Column:
+    """``filled`` with the values of ``entries`` (``struct<label, value>`` array) laid over it.
+
+    ``map_zip_with`` indexes both maps by key with a hash table and keeps the
+    key order of ``filled``, so the result is ascending without a sort and
+    costs one pass over the labels per row.
+    """
+    sparse = F.map_from_entries(entries)
+    return F.map_zip_with(filled, sparse, lambda k, base, cell: F.coalesce(cell, base))
 
 
 def dense_map(entries: Column, labels: Column, fill: float | None) -> Column:
     """Map from every label to its cell, ``fill`` where a row has none.
 
-    ``entries`` is a sorted array of ``struct<label, value>`` with distinct
-    labels, ``labels`` the sorted label list.  Keys come out ascending.
-    Spark does not allow a subquery inside a higher-order function, so a
-    label list from :func:`label_array` is first given its own column.
+    ``entries`` is an array of ``struct<label, value>`` with distinct labels,
+    ``labels`` the sorted label list.  Keys come out ascending.  Spark does
+    not allow a subquery inside a higher-order function, so a label list from
+    :func:`label_array` is first given its own column.
     """
-    entries = F.coalesce(
-        entries,
-        F.array().cast(T.ArrayType(T.StructType([
-            T.StructField("label", T.StringType()),
-            T.StructField("value", T.DoubleType()),
-        ]))),
-    )
-    missing = F.array_except(labels, entries.getField("label"))
-    filler = F.transform(
-        missing, lambda lab: F.struct(lab.alias("label"), F.lit(fill).cast("double").alias("value"))
-    )
-    return F.map_from_entries(F.sort_array(F.concat(entries, filler)))
+    filled = F.map_from_arrays(labels, F.array_repeat(F.lit(fill).cast("double"), F.size(labels)))
+    return merge_into(filled, F.coalesce(entries, F.array().cast(ENTRIES)))
+
+
+ENTRIES = T.ArrayType(T.StructType([
+    T.StructField("label", T.StringType()),
+    T.StructField("value", T.DoubleType()),
+]))
 
 
 def collect_entries(cells: DataFrame, key: Sequence[str] | str, label: str, value: str) -> DataFrame:
-    """Per key, the sorted ``struct<label, value>`` entries of its cells."""
+    """Per key, the ``struct<label, value>`` entries of its cells."""
     keys = [key] if isinstance(key, str) else list(key)
     entry = F.struct(q(label).cast("string").alias("label"), q(value).cast("double").alias("value"))
-    return cells.groupBy(*keys).agg(F.sort_array(F.collect_list(entry)).alias("__entries"))
+    return cells.groupBy(*keys).agg(F.collect_list(entry).alias("__entries"))
 
 
 def cells_to_map(
@@ -189,16 +219,31 @@ def cells_to_map(
     key: Sequence[str] | str,
     label: str,
     value: str,
-    labels: Column,
     fill: float | None,
     out: str,
-) -> DataFrame:
-    """One row per key with a map ``out`` of every label to its cell or ``fill``."""
+    max_labels: int = DEFAULT_MAX_LABELS,
+    compact: bool = False,
+) -> tuple[DataFrame, Column]:
+    """One row per key with a map ``out`` of every label to its cell or ``fill``.
+
+    The label list is read from the grouped entries themselves, so the label
+    query and the map query share one shuffle, which adaptive execution runs
+    once and reuses.  With ``compact`` labels lose their spaces (clashes fail).
+    Returns the rows and the map of every label to ``fill``.
+    """
     keys = [key] if isinstance(key, str) else list(key)
-    grouped = collect_entries(cells, keys, label, value).withColumn("__labels", labels)
-    return grouped.select(
-        *[q(k) for k in keys], dense_map(F.col("__entries"), F.col("__labels"), fill).alias(out)
-    )
+    grouped = collect_entries(cells, keys, label, value)
+    labels = grouped.select(F.explode(F.col("__entries").getField("label")).alias("__label"))
+    filled = filled_label_map(labels, "__label", fill, max_labels, compact)
+    entries = F.col("__entries")
+    if compact:
+        entries = F.transform(entries, lambda e: F.struct(
+            F.replace(e.getField("label"), F.lit(" "), F.lit("")).alias("label"),
+            e.getField("value").alias("value"),
+        ))
+    staged = grouped.select(*[q(k) for k in keys], entries.alias("__entries"), filled.alias("__filled"))
+    rows = staged.select(*[q(k) for k in keys], merge_into(F.col("__filled"), F.col("__entries")).alias(out))
+    return rows, filled
 
 
 def compact_map_keys(m: Column) -> Column:

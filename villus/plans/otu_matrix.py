@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from villus.functions.columns import q
 from villus.functions.ids import FARM_LAYOUT, PET_LAYOUT, IdLayout
 from villus.operators.joins import join_known_otus, join_matrix_taxonomy
-from villus.operators.reshape import DEFAULT_MAX_LABELS, cells_to_map, label_array, mean_cells
+from villus.operators.reshape import DEFAULT_MAX_LABELS, cells_to_map, mean_cells
 from villus.operators.scope import distinct_animal_ids, scope_counts
 from villus.schemas import RANKS
 from villus.sources import extracts
@@ -72,8 +72,8 @@ def otu_mean_matrix(
     cells: DataFrame, max_labels: int = DEFAULT_MAX_LABELS, fill: float | None = None
 ) -> DataFrame:
     """Rows per OTU with map ``Samples`` of every label to its mean, ``fill`` elsewhere."""
-    labels = label_array(cells, "SampleID", max_labels)
-    return cells_to_map(cells, "OTU", "SampleID", "Value", labels, fill, "Samples")
+    rows, _ = cells_to_map(cells, "OTU", "SampleID", "Value", fill, "Samples", max_labels)
+    return rows
 
 
 def fill_zero(matrix: DataFrame, column: str = "Samples") -> DataFrame:

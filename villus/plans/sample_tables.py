@@ -38,7 +38,6 @@ from villus.operators.reshape import (
     cells_to_map,
     first_value_cells,
     group_first,
-    label_array,
 )
 from villus.operators.scope import distinct_animal_ids, scope_by_animal
 from villus.schemas import PETS_SAMPLE_TABLE_COLUMNS, PROD_SAMPLE_TABLE_COLUMNS
@@ -54,10 +53,13 @@ GENE_ATTRIBUTES = ("PlateCode", "AnimalID", "SampleLocation")
 
 @dataclass(frozen=True)
 class AssayPivot:
-    """One row per assay sample with its attributes and a label map, plus the labels."""
+    """One row per assay sample with its attributes and a label map, plus the empty map.
+
+    ``empty`` maps every label to null: the label cells of a row with no assay.
+    """
 
     frame: DataFrame
-    labels: Column
+    empty: Column
 
 
 def assay_pivot(
@@ -81,12 +83,9 @@ def assay_pivot(
     complete = firsts.where(reduce(lambda a, b: a & b, [q(c).isNotNull() for c in index]))
     cells = first_value_cells(rows, "SampleID", label, value, "UniqueKey")
     kept_cells = cells.join(complete.select("SampleID"), "SampleID", "left_semi")
-    labels = label_array(kept_cells, label, max_labels, compact=compact_keys)
-    if compact_keys:
-        kept_cells = kept_cells.withColumn(label, F.replace(q(label), F.lit(" "), F.lit("")))
-    maps = cells_to_map(kept_cells, "SampleID", label, value, labels, None, out)
+    maps, empty = cells_to_map(kept_cells, "SampleID", label, value, None, out, max_labels, compact_keys)
     frame = complete.join(maps, "SampleID", "inner").select("SampleID", *index, out)
-    return AssayPivot(frame, labels)
+    return AssayPivot(frame, empty)
 
 
 def pivot_histology(
@@ -103,11 +102,6 @@ def pivot_gene_expression(
     return assay_pivot(gene, GENE_ATTRIBUTES, "TargetGene", "DeltaCq", "Genes", False, max_labels, compact_keys)
 
 
-def null_map(labels: Column) -> Column:
-    """A map from every label to null: the label columns of a row with no assay."""
-    return F.map_from_arrays(labels, F.array_repeat(F.lit(None).cast("double"), F.size(labels)))
-
-
 def join_assays(
     microbiome: DataFrame,
     gene_pivot: AssayPivot,
@@ -134,11 +128,11 @@ def join_assays(
     joined = merge(with_gene, histo.drop("AnimalID", "SampleLocation"), on="SampleID", how="left")
     return joined.select(
         "SampleID", "RunID", "AlphaShannon", "AlphaObserved", "PlateCode",
-        F.coalesce(F.col("Genes"), null_map(gene_pivot.labels)).alias("Genes"),
+        F.coalesce(F.col("Genes"), gene_pivot.empty).alias("Genes"),
         coalesce_columns(F.col("AnimalID_x"), F.col("AnimalID_y")).alias("AnimalID"),
         coalesce_columns(F.col("SampleLocation_x"), F.col("SampleLocation_y")).alias("SampleLocation"),
         "ResearchNumber", "UniqueKey",
-        F.coalesce(F.col("Scores"), null_map(histo_pivot.labels)).alias("Scores"),
+        F.coalesce(F.col("Scores"), histo_pivot.empty).alias("Scores"),
     )
 
 

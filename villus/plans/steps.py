@@ -159,7 +159,7 @@ def compact_column_names(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _labels(pivot: st.AssayPivot) -> DataFrame:
-    listed = pivot.frame.sparkSession.range(1).select(F.explode(pivot.labels).alias("Label"))
+    listed = pivot.frame.sparkSession.range(1).select(F.explode(F.map_keys(pivot.empty)).alias("Label"))
     return listed.select("Label", F.replace("Label", F.lit(" "), F.lit("")).alias("Column"))
 
 
@@ -246,7 +246,7 @@ def _microbiome_with_genes(t: LabTables, project_ids: Sequence[str]) -> DataFram
         "SampleID", strip_assay_suffix(F.col("SampleID"), "G")
     )
     merged = merge(micro, right, on="SampleID", how="left")
-    return merged.withColumn("Genes", F.coalesce(F.col("Genes"), st.null_map(gene.labels)))
+    return merged.withColumn("Genes", F.coalesce(F.col("Genes"), gene.empty))
 
 
 def suffix_overlapping_columns(
