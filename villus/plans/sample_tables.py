@@ -33,12 +33,7 @@ from pyspark.sql import functions as F
 from villus.functions.columns import coalesce_columns, merge, q
 from villus.functions.ids import strip_assay_suffix, strip_trailing_chars
 from villus.operators.joins import join_animal_kits, join_project_metadata
-from villus.operators.reshape import (
-    DEFAULT_MAX_LABELS,
-    cells_to_map,
-    first_value_cells,
-    group_first,
-)
+from villus.operators.reshape import DEFAULT_MAX_LABELS, filled_label_map, merge_into
 from villus.operators.scope import distinct_animal_ids, scope_by_animal
 from villus.schemas import PETS_SAMPLE_TABLE_COLUMNS, PROD_SAMPLE_TABLE_COLUMNS
 from villus.sources import extracts
@@ -77,14 +72,44 @@ def assay_pivot(
     Samples whose attributes are not all present, or that have no value, are
     dropped.  Labels are those with a value in a kept sample; each cell is the
     first non-null value in ``UniqueKey`` order, null where the sample has none.
+
+    Two aggregation levels, both with partial aggregation: per (sample,
+    label) the first value and, per attribute, its first non-null value with
+    the key it came from; then per sample the attribute with the smallest
+    key and the list of cells.  The label list reads the per-sample rows, so
+    it shares their shuffle.
     """
-    firsts = group_first(rows, attributes, keep_order_column=keep_order_column)
+    order = q("UniqueKey")
+    rows = rows.where(q("SampleID").isNotNull())
+    level1 = []
+    for a in attributes:
+        level1.append(F.min(F.when(q(a).isNotNull(), order)).alias(f"__k_{a}"))
+        level1.append(F.min_by(q(a), F.when(q(a).isNotNull(), order)).alias(f"__v_{a}"))
+    level1.append(F.min(order).alias("__uk"))
+    level1.append(F.min_by(q(value), F.when(q(value).isNotNull(), order)).alias("__cell"))
+    per_label = rows.groupBy("SampleID", label).agg(*level1)
+    entry = F.when(
+        q(label).isNotNull() & F.col("__cell").isNotNull(),
+        F.struct(q(label).alias("label"), F.col("__cell").alias("value")),
+    )
+    level2 = [F.min_by(F.col(f"__v_{a}"), F.col(f"__k_{a}")).alias(a) for a in attributes]
+    if keep_order_column:
+        level2.append(F.min("__uk").alias("UniqueKey"))
+    level2.append(F.collect_list(entry).alias("__entries"))
+    per_sample = per_label.groupBy("SampleID").agg(*level2)
     index = list(attributes) + (["UniqueKey"] if keep_order_column else [])
-    complete = firsts.where(reduce(lambda a, b: a & b, [q(c).isNotNull() for c in index]))
-    cells = first_value_cells(rows, "SampleID", label, value, "UniqueKey")
-    kept_cells = cells.join(complete.select("SampleID"), "SampleID", "left_semi")
-    maps, empty = cells_to_map(kept_cells, "SampleID", label, value, None, out, max_labels, compact_keys)
-    frame = complete.join(maps, "SampleID", "inner").select("SampleID", *index, out)
+    complete = reduce(lambda x, y: x & y, [q(c).isNotNull() for c in index])
+    kept = per_sample.where(complete & (F.size("__entries") > 0))
+    labels = kept.select(F.explode(F.col("__entries").getField("label")).alias("__label"))
+    empty = filled_label_map(labels, "__label", None, max_labels, compact_keys)
+    entries = F.col("__entries")
+    if compact_keys:
+        entries = F.transform(entries, lambda e: F.struct(
+            F.replace(e.getField("label"), F.lit(" "), F.lit("")).alias("label"),
+            e.getField("value").alias("value"),
+        ))
+    staged = kept.select("SampleID", *index, entries.alias("__entries"), empty.alias("__empty"))
+    frame = staged.select("SampleID", *index, merge_into(F.col("__empty"), F.col("__entries")).alias(out))
     return AssayPivot(frame, empty)
 
 
