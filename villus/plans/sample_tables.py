@@ -34,7 +34,7 @@ from villus.functions.columns import coalesce_columns, merge, q
 from villus.functions.ids import strip_assay_suffix, strip_trailing_chars
 from villus.operators.joins import join_animal_kits, join_project_metadata
 from villus.operators.reshape import DEFAULT_MAX_LABELS, filled_label_map, merge_into
-from villus.operators.scope import distinct_animal_ids, scope_by_animal
+from villus.operators.scope import distinct_animal_ids, scope_animals, scope_by_animal
 from villus.schemas import PETS_SAMPLE_TABLE_COLUMNS, PROD_SAMPLE_TABLE_COLUMNS
 from villus.sources import extracts
 from villus.sources.lab_tables import LabTables
@@ -178,14 +178,17 @@ def prod_sample_frame(
     max_labels: int = DEFAULT_MAX_LABELS,
 ) -> DataFrame:
     """The farm sample table from scanned tables; map keys lose their spaces."""
-    animal_ids = distinct_animal_ids(animals, kits, project_ids)
+    scoped = scope_animals(animals, kits, project_ids)
+    animal_ids = scoped.select("AnimalID").distinct()
     assays = join_assays(
         microbiome,
         pivot_gene_expression(gene, max_labels, compact_keys=True),
         pivot_histology(histo, max_labels, compact_keys=True),
         animal_ids,
     )
-    combined = join_animal_samples(join_animal_kits(animals, kits), assays)
+    # Every assay row carries a scoped animal ID, so only scoped animals can
+    # meet it in the inner join; joining kits to them alone is exact.
+    combined = join_animal_samples(join_animal_kits(scoped, kits), assays)
     return join_project_metadata(combined, projects).select(*PROD_SAMPLE_TABLE_COLUMNS)
 
 
