@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from tests.conftest import write_tables
 from villus.plans import otu_matrix, sample_tables
 
+# All rows below are made up for the test: a two-study lab with farm animals
+# B1-B3 and pets D1-D3, built to exercise one rule per row.
 PROJECTS = [{"projectid": "PRJ1", "animaltype": "Broiler"}, {"projectid": "PRJ2", "animaltype": "Swine"}]
 KITS_PROD = [{"kitid": "KIT1", "projectid": "PRJ1"}, {"kitid": "KIT2", "projectid": "PRJ2"}]
 ANIMALS_PROD = [

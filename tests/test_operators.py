@@ -19,6 +19,9 @@ def one_col(spark, values, name="s"):
     return spark.createDataFrame([(v,) for v in values], f"{name} string")
 
 
+# Sample IDs in these tests are made up to hit the edges of each rule.
+
+
 def test_strip_assay_suffix_once_and_only_at_the_end(spark):
     df = one_col(spark, ["X-M-M", "X-m", "X-M ", "X-M\n", "X-G", None, "-M"])
     got = [r[0] for r in df.select(strip_assay_suffix(F.col("s"), "M")).collect()]
