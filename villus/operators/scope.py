@@ -63,9 +63,12 @@ def scope_counts(
     """Count rows of a well-formed sample ID whose cut animal ID is in scope.
 
     The cut ID of a too-short sample ID is the empty string, which matches
-    no animal.  Null animal IDs in scope never match a cut ID.
+    no animal, not even one recorded with an empty ID.  Null animal IDs in
+    scope never match a cut ID.
     """
-    ids = animal_ids.where(F.col("AnimalID").isNotNull()).select(F.col("AnimalID").alias("__scope_id"))
+    ids = animal_ids.where(F.col("AnimalID").isNotNull() & (F.col("AnimalID") != "")).select(
+        F.col("AnimalID").alias("__scope_id")
+    )
     patterned = filter_sample_pattern(counts, column)
     cond = layout.animal_id(patterned[column]) == ids["__scope_id"]
     return patterned.join(ids, cond, "left_semi")

@@ -210,7 +210,7 @@ kept AS (
   WHERE otu IN (SELECT otu FROM taxonomy)
     AND regexp_matches(sampleid, '^[^\\n]*[A-Z]-[A-Z]\\n?$')
     AND substring(sampleid, 1, greatest(length(sampleid) - {cut}, 0))
-        IN (SELECT "AnimalID" FROM scoped WHERE "AnimalID" IS NOT NULL)
+        IN (SELECT "AnimalID" FROM scoped WHERE "AnimalID" IS NOT NULL AND "AnimalID" <> '')
 )"""
 
 _FARM_SCOPE_SQL = """
