@@ -72,7 +72,14 @@ def otu_mean_matrix(
     cells: DataFrame, max_labels: int = DEFAULT_MAX_LABELS, fill: float | None = None
 ) -> DataFrame:
     """Rows per OTU with map ``Samples`` of every label to its mean, ``fill`` elsewhere."""
-    rows, _ = cells_to_map(cells, "OTU", "SampleID", "Value", fill, "Samples", max_labels)
+    # At most one row per taxonomy entry (a fixed-size table) is built here,
+    # each as wide as the study, so the rows are spread over all cores by OTU
+    # instead of leaving adaptive execution to pack the small shuffle into
+    # one task.
+    cores = cells.sparkSession.sparkContext.defaultParallelism
+    rows, _ = cells_to_map(
+        cells.repartition(cores, "OTU"), "OTU", "SampleID", "Value", fill, "Samples", max_labels
+    )
     return rows
 
 
