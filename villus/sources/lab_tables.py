@@ -115,28 +115,13 @@ def scan(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return dedupe_by_key(df, key) if key else df
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """``df`` spread over the cluster's cores if its scan yields fewer partitions.
-
-    A Parquet row group is read by one task, so a table stored as a few large
-    row groups would run its filters and partial aggregation on a few cores.
-    A large table already has many more partitions than cores and is left as
-    it is (no extra shuffle).
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def counts_for_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """``otucount`` as the matrix jobs read it: source names, ``otu`` as ``OTU``.
 
-    NaN values become null; nothing is deduplicated.  Only the columns the
-    matrix needs are read, spread over the cores if the scan is coarse.
+    NaN values become null; nothing is deduplicated.
     """
-    df = read_source(spark, folder, "otucount").select("sampleid", "otu", "value", "uniquekey")
-    return spread(df).select(
+    df = read_source(spark, folder, "otucount")
+    return df.select(
         "sampleid", F.col("otu").alias("OTU"), nan_to_null(F.col("value")).alias("value"), "uniquekey"
     )
 
