@@ -188,3 +188,11 @@ def test_composite_key_join_matches_brute_force(spark, data_dir):
             if key(m["SampleID"], m["SampleLocation"], "M") == key(g["SampleID"], g["SampleLocation"], "G"):
                 expected[(m["RunID"], m["AlphaShannon"], g["UniqueKey"])] += 1
     assert Counter((r["RunID"], r["AlphaShannon"], r["UniqueKey"]) for r in got) == expected
+
+
+def test_hash_bucket_predicates_cover_every_row():
+    from villus.sources.warehouse import hash_bucket_predicates
+
+    assert hash_bucket_predicates("h(k)", 3) == [
+        "MOD(h(k), 3) = 0", "MOD(h(k), 3) = 1", "(MOD(h(k), 3) = 2 OR h(k) IS NULL)",
+    ]
