@@ -1,4 +1,4 @@
-"""Each query against its reference SQL in DuckDB over the same tables."""
+"""Each query against its equivalent SQL in DuckDB over the same tables."""
 
 from __future__ import annotations
 
@@ -70,7 +70,7 @@ def folder_and_db(request, data_dir):
 
 
 @pytest.mark.parametrize("name,query,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, folder_and_db, name, query, sql):
+def test_matches_equivalent_sql(spark, folder_and_db, name, query, sql):
     folder, con = folder_and_db
     df = query(spark, folder)
     cur = con.execute(sql)

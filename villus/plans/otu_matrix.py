@@ -204,9 +204,9 @@ def matrix_column_names(sample_labels: list[str] | None = None) -> list[str]:
     return ["OTU", *sorted(sample_labels or []), *RANKS]
 
 
-# Reference SQL (DuckDB, lab tables as views under their names) for the long
-# forms, with the default studies.  The sample pattern and cuts are written
-# with RE2 and code-point substrings.
+# Equivalent SQL for the long forms and labels of the default studies, used
+# by the tests (DuckDB, lab tables as views under their names).  The sample
+# pattern and cuts are written with RE2 and code-point substrings.
 _KEPT_COUNTS_SQL = """
 kept AS (
   SELECT otu AS "OTU",

@@ -263,8 +263,8 @@ def pets_sample_table_strict(
 
 
 
-# Reference SQL (DuckDB, lab tables as views under their names) for the pet
-# sample table of the default study.
+# Equivalent SQL for the pet sample table of the default study, used by the
+# tests (DuckDB, lab tables as views under their names).
 _PETS_SAMPLE_SQL = """
 WITH projects_x AS ({projects}), kits AS ({kits}), pets AS ({pets}), micro AS ({micro}),
 scoped AS (
@@ -300,7 +300,7 @@ PETS_SAMPLE_TABLE_STRICT_SQL = _PETS_SAMPLE_SQL.format(
     where="WHERE l.\"ProjectID\" IN ('PRJ0000002')",
 )
 
-# Reference SQL for the farm sample table of the default study; label maps are
+# Equivalent SQL (DuckDB) for the farm sample table of the default study; label maps are
 # built with DuckDB's map_from_entries over every label found in any study.
 _ASSAY_PIVOT_SQL = """
 {p}_rows AS (SELECT * FROM ({scan}) WHERE "SampleID" IS NOT NULL),

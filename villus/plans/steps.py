@@ -302,8 +302,8 @@ def join_composite_key(spark: SparkSession, folder: str, project_ids: Sequence[s
 
 
 
-# Reference SQL (DuckDB, lab tables as views under their names) for steps with
-# a fixed result, using the default studies.
+# Equivalent SQL for the steps with a fixed result, default studies, used by
+# the tests (DuckDB, lab tables as views under their names).
 SCOPED_FARM_ANIMALS_SQL = (
     "SELECT * FROM (" + extracts.SCAN_ANIMALS_PROD_SQL + ") a WHERE \"KitID\" IN "
     "(SELECT \"KitID\" FROM (" + extracts.SCAN_KITS_PROD_SQL + ") k WHERE \"ProjectID\" IN ('PRJ0000001'))"

@@ -96,7 +96,7 @@ def scan_sql(spec) -> str:
     )
 
 
-# Reference SQL (DuckDB, tables as views under their names) for each extract.
+# Equivalent SQL (DuckDB, tables as views under their names) for each extract, used by the tests.
 SCAN_PROJECTS_SQL = scan_sql(TABLES["projects"])
 SCAN_KITS_PROD_SQL = scan_sql(TABLES["kits_prod"])
 SCAN_KITS_PETS_SQL = scan_sql(TABLES["kits_pets"])
