@@ -24,7 +24,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from villus.functions.columns import q
 
@@ -101,21 +100,6 @@ def zip_explode(
     return joined.select(q(key), *[q(a) for a in attrs], F.inline(zipped))
 
 
-def first_value_cells(
-    rows: DataFrame,
-    key: str,
-    label: str,
-    value: str,
-    order: str,
-) -> DataFrame:
-    """One row per (key, label) with the first non-null value in ``order``.
-
-    Rows with a null key, label or value carry no cell.
-    """
-    kept = rows.where(q(key).isNotNull() & q(label).isNotNull() & q(value).isNotNull())
-    return kept.groupBy(key, label).agg(F.min_by(q(value), q(order)).alias(value))
-
-
 def label_list(
     cells: DataFrame, label: str, max_labels: int = DEFAULT_MAX_LABELS, compact: bool = False
 ) -> DataFrame:
@@ -189,24 +173,6 @@ def merge_into(filled: Column, entries: Column) -> Column:
     return F.map_zip_with(filled, sparse, lambda k, base, cell: F.coalesce(cell, base))
 
 
-def dense_map(entries: Column, labels: Column, fill: float | None) -> Column:
-    """Map from every label to its cell, ``fill`` where a row has none.
-
-    ``entries`` is an array of ``struct<label, value>`` with distinct labels,
-    ``labels`` the sorted label list.  Keys come out ascending.  Spark does
-    not allow a subquery inside a higher-order function, so a label list from
-    :func:`label_array` is first given its own column.
-    """
-    filled = F.map_from_arrays(labels, F.array_repeat(F.lit(fill).cast("double"), F.size(labels)))
-    return merge_into(filled, F.coalesce(entries, F.array().cast(ENTRIES)))
-
-
-ENTRIES = T.ArrayType(T.StructType([
-    T.StructField("label", T.StringType()),
-    T.StructField("value", T.DoubleType()),
-]))
-
-
 def collect_entries(cells: DataFrame, key: Sequence[str] | str, label: str, value: str) -> DataFrame:
     """Per key, the ``struct<label, value>`` entries of its cells."""
     keys = [key] if isinstance(key, str) else list(key)
@@ -246,11 +212,6 @@ def cells_to_map(
     return rows, filled
 
 
-def compact_map_keys(m: Column) -> Column:
-    """Remove space characters (U+0020) from every key of a map."""
-    return F.transform_keys(m, lambda k, v: F.replace(k, F.lit(" "), F.lit("")))
-
-
 def mean_cells(counts: DataFrame, key: str, label: str, value: str) -> DataFrame:
     """Mean of the non-null values per (key, label); repeated rows count each time.
 

@@ -29,7 +29,6 @@ from villus.functions.ids import FARM_LAYOUT, PET_LAYOUT, IdLayout
 from villus.operators.joins import join_known_otus, join_matrix_taxonomy
 from villus.operators.reshape import DEFAULT_MAX_LABELS, cells_to_map, mean_cells
 from villus.operators.scope import distinct_animal_ids, scope_counts
-from villus.schemas import RANKS
 from villus.sources import extracts
 from villus.sources.lab_tables import LabTables
 
@@ -199,11 +198,6 @@ def otu_sample_labels(
     )
 
 
-def matrix_column_names(sample_labels: list[str] | None = None) -> list[str]:
-    """Column names of the flat matrix: ``OTU``, labels ascending, then ranks."""
-    return ["OTU", *sorted(sample_labels or []), *RANKS]
-
-
 # Equivalent SQL for the long forms and labels of the default studies, used
 # by the tests (DuckDB, lab tables as views under their names).  The sample
 # pattern and cuts are written with RE2 and code-point substrings.
