@@ -10,7 +10,21 @@ from pyspark.sql import functions as F
 
 def q(name: str) -> Column:
     """Column by exact name, whatever characters it holds."""
-    return F.col(f"`{name}`")
+    return F.col(quote(name))
+
+
+def quote(name: str) -> str:
+    """``name`` as a SQL identifier, whatever characters it holds."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def select_as(df: DataFrame, pairs: Iterable[tuple[str, str]]) -> DataFrame:
+    """Select SQL expressions under new names in one call: ``(expression, name)`` pairs.
+
+    Column lists are passed to Spark as one list of expressions instead of one
+    column object per name, which keeps plan building cheap for wide tables.
+    """
+    return df.selectExpr(*[f"{expr} AS {quote(name)}" for expr, name in pairs])
 
 
 def coalesce_columns(left: Column, right: Column) -> Column:
@@ -24,14 +38,14 @@ def drop_columns(df: DataFrame, names: Iterable[str]) -> DataFrame:
     missing = [n for n in names if n not in df.columns]
     if missing:
         raise ValueError(f"cannot drop missing columns {missing}")
-    return df.select(*[q(c) for c in df.columns if c not in names])
+    return select_as(df, [(quote(c), c) for c in df.columns if c not in names])
 
 
 def move_column_first(df: DataFrame, name: str = "SampleID") -> DataFrame:
     """Put ``name`` first, others keep their order; unchanged if absent."""
     if name not in df.columns:
         return df
-    return df.select(q(name), *[q(c) for c in df.columns if c != name])
+    return select_as(df, [(quote(c), c) for c in [name] + [c for c in df.columns if c != name]])
 
 
 def compact_name(name: str) -> str:
@@ -71,17 +85,15 @@ def merge(
     """
     overlap = (set(left.columns) & set(right.columns)) - {on}
     lx, ry = suffixes
-    lsel = [q(c).alias(c + lx) if c in overlap else q(c) for c in left.columns]
     rkey = "__merge_key"
-    rsel = [q(on).alias(rkey)] + [
-        q(c).alias(c + ry) if c in overlap else q(c) for c in right.columns if c != on
-    ]
-    lhs = left.select(*lsel)
-    rhs = right.select(*rsel)
+    lhs = select_as(left, [(quote(c), c + lx if c in overlap else c) for c in left.columns])
+    rhs = select_as(right, [(quote(on), rkey)] + [
+        (quote(c), c + ry if c in overlap else c) for c in right.columns if c != on
+    ])
     cond = lhs[on].eqNullSafe(rhs[rkey]) if null_safe else lhs[on] == rhs[rkey]
     joined = lhs.join(rhs, cond, how)
-    out = [q(c + lx) if c in overlap else q(c) for c in left.columns]
-    out += [q(c + ry) if c in overlap else q(c) for c in right.columns if c != on]
+    out = [(quote(c + lx if c in overlap else c), c + lx if c in overlap else c) for c in left.columns]
+    out += [(quote(c + ry if c in overlap else c), c + ry if c in overlap else c) for c in right.columns if c != on]
     if how in ("right", "right_outer", "outer", "full", "full_outer"):
-        out[left.columns.index(on)] = F.coalesce(lhs[on], rhs[rkey]).alias(on)
-    return joined.select(*out)
+        out[left.columns.index(on)] = (f"coalesce({quote(on)}, {quote(rkey)})", on)
+    return select_as(joined, out)

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from villus.functions.columns import quote, select_as
 from villus.schemas import TABLES, TableSpec
 
 
@@ -38,6 +39,7 @@ def conform_source(df: DataFrame, spec: TableSpec) -> DataFrame:
         if field is None:
             raise ValueError(f"{spec.name}: missing column {c.source!r}")
         actual = field.dataType
+        expr = quote(field.name)
         if actual != c.dtype:
             integral = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
             if not (isinstance(actual, integral) and isinstance(c.dtype, T.IntegerType)):
@@ -45,11 +47,9 @@ def conform_source(df: DataFrame, spec: TableSpec) -> DataFrame:
                     f"{spec.name}: column {c.source!r} is {actual.simpleString()}, "
                     f"declared {c.dtype.simpleString()}"
                 )
-        col = F.col(f"`{field.name}`")
-        if actual != c.dtype:
-            col = col.cast(c.dtype)
-        cols.append(col.alias(c.source))
-    return df.select(*cols)
+            expr = f"CAST({expr} AS INT)"
+        cols.append((expr, c.source))
+    return select_as(df, cols)
 
 
 def read_source(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -65,12 +65,12 @@ def nan_to_null(c: Column) -> Column:
 def nan_as_null(df: DataFrame) -> DataFrame:
     """Replace NaN by null in every double column; other columns untouched."""
     cols = [
-        nan_to_null(F.col(f"`{f.name}`")).alias(f.name)
+        (f"IF(isnan({quote(f.name)}), NULL, {quote(f.name)})", f.name)
         if isinstance(f.dataType, T.DoubleType)
-        else F.col(f"`{f.name}`")
+        else (quote(f.name), f.name)
         for f in df.schema.fields
     ]
-    return df.select(*cols)
+    return select_as(df, cols)
 
 
 def relabel(df: DataFrame, spec: TableSpec) -> DataFrame:
@@ -82,9 +82,7 @@ def relabel(df: DataFrame, spec: TableSpec) -> DataFrame:
     missing = [c.source for c in spec.scan_columns() if c.source not in by_lower]
     if missing:
         raise ValueError(f"{spec.name}: missing columns {missing}")
-    return df.select(
-        *[F.col(f"`{by_lower[c.source]}`").alias(c.display) for c in spec.scan_columns()]
-    )
+    return select_as(df, [(quote(by_lower[c.source]), c.display) for c in spec.scan_columns()])
 
 
 def dedupe_by_key(df: DataFrame, key: str) -> DataFrame:
@@ -100,8 +98,9 @@ def dedupe_by_key(df: DataFrame, key: str) -> DataFrame:
     others = [c for c in df.columns if c != key]
     if not others:
         return df.select(key).distinct()
-    picked = df.groupBy(key).agg(F.min(F.struct(*others)).alias("_row"))
-    return picked.select(*[F.col(key) if c == key else F.col(f"_row.`{c}`") for c in df.columns])
+    row = "named_struct(" + ", ".join(f"'{c}', {quote(c)}" for c in others) + ")"
+    picked = df.groupBy(key).agg(F.expr(f"min({row})").alias("_row"))
+    return select_as(picked, [(quote(c) if c == key else f"_row.{quote(c)}", c) for c in df.columns])
 
 
 def scan(spark: SparkSession, folder: str, name: str) -> DataFrame:
