@@ -30,7 +30,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from villus.functions.columns import coalesce_columns, merge, q
+from villus.functions.columns import coalesce_columns, merge, q, quote
 from villus.functions.ids import strip_assay_suffix, strip_trailing_chars
 from villus.operators.joins import join_animal_kits, join_project_metadata
 from villus.operators.reshape import DEFAULT_MAX_LABELS, filled_label_map, merge_into
@@ -79,23 +79,23 @@ def assay_pivot(
     key and the list of cells.  The label list reads the per-sample rows, so
     it shares their shuffle.
     """
-    order = q("UniqueKey")
+    key, lab, val = quote("UniqueKey"), quote(label), quote(value)
     rows = rows.where(q("SampleID").isNotNull())
     level1 = []
     for a in attributes:
-        level1.append(F.min(F.when(q(a).isNotNull(), order)).alias(f"__k_{a}"))
-        level1.append(F.min_by(q(a), F.when(q(a).isNotNull(), order)).alias(f"__v_{a}"))
-    level1.append(F.min(order).alias("__uk"))
-    level1.append(F.min_by(q(value), F.when(q(value).isNotNull(), order)).alias("__cell"))
+        attr = quote(a)
+        level1.append(F.expr(f"min(CASE WHEN {attr} IS NOT NULL THEN {key} END)").alias(f"__k_{a}"))
+        level1.append(F.expr(f"min_by({attr}, CASE WHEN {attr} IS NOT NULL THEN {key} END)").alias(f"__v_{a}"))
+    level1.append(F.expr(f"min({key})").alias("__uk"))
+    level1.append(F.expr(f"min_by({val}, CASE WHEN {val} IS NOT NULL THEN {key} END)").alias("__cell"))
     per_label = rows.groupBy("SampleID", label).agg(*level1)
-    entry = F.when(
-        q(label).isNotNull() & F.col("__cell").isNotNull(),
-        F.struct(q(label).alias("label"), F.col("__cell").alias("value")),
-    )
-    level2 = [F.min_by(F.col(f"__v_{a}"), F.col(f"__k_{a}")).alias(a) for a in attributes]
+    level2 = [F.expr(f"min_by(__v_{a}, __k_{a})").alias(a) for a in attributes]
     if keep_order_column:
-        level2.append(F.min("__uk").alias("UniqueKey"))
-    level2.append(F.collect_list(entry).alias("__entries"))
+        level2.append(F.expr("min(__uk)").alias("UniqueKey"))
+    level2.append(F.expr(
+        f"collect_list(CASE WHEN {lab} IS NOT NULL AND __cell IS NOT NULL "
+        f"THEN named_struct('label', {lab}, 'value', __cell) END)"
+    ).alias("__entries"))
     per_sample = per_label.groupBy("SampleID").agg(*level2)
     index = list(attributes) + (["UniqueKey"] if keep_order_column else [])
     complete = reduce(lambda x, y: x & y, [q(c).isNotNull() for c in index])
