@@ -24,16 +24,15 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def conform_source(df: DataFrame, spec: TableSpec) -> DataFrame:
-    """Select the declared source columns of ``spec`` from ``df``.
+def source_expressions(df: DataFrame, spec: TableSpec) -> dict[str, str]:
+    """SQL expression reading each declared source column of ``spec`` from ``df``.
 
-    Names are matched ignoring case; the result carries the declared
-    lower-case names in declaration order.  Integer columns may arrive as any
-    integer width and are cast to the declared ``int``; every other mismatch
-    raises ``ValueError`` naming the column.
+    Names are matched ignoring case.  Integer columns may arrive as any
+    integer width and are cast to the declared ``int``; every other mismatch,
+    and a missing column, raises ``ValueError`` naming the column.
     """
     by_lower = {f.name.lower(): f for f in df.schema.fields}
-    cols = []
+    exprs = {}
     for c in spec.columns:
         field = by_lower.get(c.source)
         if field is None:
@@ -48,8 +47,17 @@ def conform_source(df: DataFrame, spec: TableSpec) -> DataFrame:
                     f"declared {c.dtype.simpleString()}"
                 )
             expr = f"CAST({expr} AS INT)"
-        cols.append((expr, c.source))
-    return select_as(df, cols)
+        exprs[c.source] = expr
+    return exprs
+
+
+def conform_source(df: DataFrame, spec: TableSpec) -> DataFrame:
+    """Select the declared source columns of ``spec`` from ``df``, in declaration order.
+
+    See :func:`source_expressions` for name matching and type checks.
+    """
+    exprs = source_expressions(df, spec)
+    return select_as(df, [(exprs[c.source], c.source) for c in spec.columns])
 
 
 def read_source(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -106,10 +114,19 @@ def dedupe_by_key(df: DataFrame, key: str) -> DataFrame:
 def scan(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The extract of one table: display names, NaN as null, one row per key.
 
+    Renaming, type checks and the NaN rule are one projection over the scan.
     ``otucount`` declares a key that is not one, so its rows are all kept.
     """
     spec = TABLES[name]
-    df = nan_as_null(relabel(read_source(spark, folder, name), spec))
+    raw = spark.read.parquet(table_path(folder, name))
+    exprs = source_expressions(raw, spec)
+    cols = []
+    for c in spec.scan_columns():
+        expr = exprs[c.source]
+        if isinstance(c.dtype, T.DoubleType):
+            expr = f"IF(isnan({expr}), NULL, {expr})"
+        cols.append((expr, c.display))
+    df = select_as(raw, cols)
     key = spec.display_key()
     return dedupe_by_key(df, key) if key else df
 
