@@ -30,7 +30,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from villus.functions.columns import coalesce_columns, merge, q, quote
+from villus.functions.columns import coalesce_columns, merge, q, quote, select_as
 from villus.functions.ids import strip_assay_suffix, strip_trailing_chars
 from villus.operators.joins import join_animal_kits, join_project_metadata
 from villus.operators.reshape import DEFAULT_MAX_LABELS, filled_label_map, merge_into
@@ -164,7 +164,8 @@ def join_assays(
 def join_animal_samples(animal_kits: DataFrame, assays: DataFrame) -> DataFrame:
     """Animal and kit attributes of each combined sample (inner join on ``AnimalID``)."""
     joined = animal_kits.join(assays, "AnimalID", "inner")
-    return joined.select(*animal_kits.columns, *[c for c in assays.columns if c != "AnimalID"])
+    names = [*animal_kits.columns, *[c for c in assays.columns if c != "AnimalID"]]
+    return select_as(joined, [(quote(c), c) for c in names])
 
 
 def prod_sample_frame(
@@ -189,7 +190,8 @@ def prod_sample_frame(
     # Every assay row carries a scoped animal ID, so only scoped animals can
     # meet it in the inner join; joining kits to them alone is exact.
     combined = join_animal_samples(join_animal_kits(scoped, kits), assays)
-    return join_project_metadata(combined, projects).select(*PROD_SAMPLE_TABLE_COLUMNS)
+    table = join_project_metadata(combined, projects)
+    return select_as(table, [(quote(c), c) for c in PROD_SAMPLE_TABLE_COLUMNS])
 
 
 def prod_sample_table(
@@ -238,7 +240,8 @@ def pets_sample_frame(
     )
     if strict_project:
         merged = merged.where(F.col("ProjectID").isin(list(project_ids)))
-    return join_project_metadata(merged, projects).select(*PETS_SAMPLE_TABLE_COLUMNS)
+    table = join_project_metadata(merged, projects)
+    return select_as(table, [(quote(c), c) for c in PETS_SAMPLE_TABLE_COLUMNS])
 
 
 def pets_sample_table(
