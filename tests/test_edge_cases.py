@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import random
 
 import pytest
@@ -113,3 +114,21 @@ def test_every_matrix_cell_is_filled(spark, data_dir):
     assert nulls.count() == 0
     sizes = {r[0] for r in matrix.select(F.size("Samples")).collect()}
     assert len(sizes) == 1
+
+
+def test_publish_project_runs_the_chosen_job(spark, data_dir, scratch):
+    folder = f"{data_dir}/sf0.001"
+    cases = [
+        ("prod", False, "PRJ0000001_full_data", "SampleID"),
+        ("pets", False, "PRJ0000002_full_data", "SampleID"),
+        ("prod", True, "PRJ0000001_otu_count", "OTU"),
+        ("pets", True, "PRJ0000002_otu_count", "OTU"),
+    ]
+    for animal_type, otu, table, first in cases:
+        project = "PRJ0000001" if animal_type == "prod" else "PRJ0000002"
+        result = publish.publish_project(spark, folder, project, animal_type, otu, output_root=scratch)
+        assert result.columns[0] == first
+        assert spark.table(table).count() == result.count()
+    kinds = {"full-data", "otu-data"}
+    assert set(os.listdir(f"{scratch}/projects")) == kinds
+    assert set(os.listdir(f"{scratch}/projects/otu-data")) == {"PRJ0000001", "PRJ0000002"}
