@@ -2,12 +2,14 @@
 
 Jobs never create their own session; they take the caller's.  The only
 setting they need is a checkpoint directory (a folder shared by the cluster)
-for the few steps that cut lineage.
+for the few steps that keep an intermediate result.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -48,3 +50,19 @@ def configure(spark: SparkSession) -> SparkSession:
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark
+
+
+def staged(frame: DataFrame, name: str) -> DataFrame:
+    """Write a frame once into the shared checkpoint folder and read it back.
+
+    The copy cuts lineage like a checkpoint, survives lost executors and is
+    columnar, so later steps read only the columns they need.  The folder is
+    made by this call and goes when the application ends.
+    """
+    spark = frame.sparkSession
+    folder = f"{require_checkpoint_dir(spark)}/{name}-{uuid.uuid4().hex}"
+    frame.write.parquet(folder)
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(path)
+    return spark.read.schema(frame.schema).parquet(folder)
