@@ -31,17 +31,17 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 
 
 def require_checkpoint_dir(spark: SparkSession) -> str:
-    """Make sure checkpoints can be written; the folder comes from the session."""
+    """Make sure intermediate results can be written where the whole cluster reads them.
+
+    The folder comes from the session; where that names none, it lies in the
+    warehouse directory, which is shared too.
+    """
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current
-    named = checkpoint_dir(spark)
-    if not named:
-        raise RuntimeError(
-            f"no checkpoint directory: set {CHECKPOINT_CONF} to a folder shared by the cluster"
-        )
+    named = checkpoint_dir(spark) or f"{spark.conf.get('spark.sql.warehouse.dir')}/_checkpoints"
     spark.sparkContext.setCheckpointDir(named)
-    return named
+    return spark.sparkContext.getCheckpointDir()
 
 
 def configure(spark: SparkSession) -> SparkSession:
