@@ -8,12 +8,14 @@ expanded and their members compared by their whole texts.
 A first round compares each entry of the index with one other only, which
 joins most copies.  The second takes every remaining pair that could still
 connect two components, so that no connection is lost and large groups of
-copies are never compared pair by pair.
+copies are never compared pair by pair.  A bitmap of each set bounds from below
+how far two sets differ; pairs that it rules out are never made.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +31,7 @@ PERCENT = 85
 SHARED = 3  # first shingles that a pair must share, for which as many more are indexed
 LEVEL_BITS = 20  # size of the table that tells common shingles from rare ones
 LOCALLY_COMMON = 3
+BITMAP_LONGS = 4
 
 FACTORS = np.array([0xD6E8FEB86659FD93, 0xA0761D6478BD642F, 0xE7037ED1A0B428DB, 0x8EBC6AF09C88C6E3], np.uint64)
 
@@ -85,12 +88,15 @@ def _least_overlap(size: int) -> int:
 
 
 def _describe(levels):
-    """Size, signature and first shingles of each text's set."""
+    """Size, signature, first shingles and bitmap of each text's set.
+
+    A bit of the bitmap tells whether an odd number of shingles falls on it.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = levels.value
         for batch in batches:
-            sizes, sums, firsts = [], [], []
+            sizes, sums, firsts, bitmaps = [], [], [], []
             for values in shingle_sets(batch.column("text")):
                 n = len(values)
                 length = min(n, n - _least_overlap(n) + SHARED)
@@ -98,6 +104,8 @@ def _describe(levels):
                 sizes.append(n)
                 sums.append((np.sum(texts.mix(values)), np.bitwise_xor.reduce(texts.mix(values + np.uint64(1)), initial=np.uint64(0))))
                 firsts.append(values[order[:length]].view(np.int64))
+                odd = np.bincount((values >> np.uint64(40)).astype(np.int64) % (64 * BITMAP_LONGS), minlength=64 * BITMAP_LONGS) & 1
+                bitmaps.append(np.packbits(odd.astype(bool)).view(np.int64))
             pairs = np.array(sums, np.uint64).reshape(-1, 2).view(np.int64)
             yield pa.record_batch(
                 {
@@ -106,6 +114,7 @@ def _describe(levels):
                     "sum": pairs[:, 0].copy(),
                     "xor": pairs[:, 1].copy(),
                     "first": pa.array(firsts, pa.list_(pa.int64())),
+                    "bitmap": pa.array(bitmaps, pa.list_(pa.int64())),
                 }
             )
 
@@ -127,15 +136,20 @@ def _verify(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     return pairs.join(own[0], "a").join(own[1], "b").select("a", "b", "text_a", "text_b").mapInArrow(_similar, "a long, b long")
 
 
-def _close(n: str, m: str) -> Column:
-    """Whether sets of these sizes can be similar."""
-    return (F.col(n) * 100 >= F.col(m) * PERCENT) & (F.col(m) * 100 >= F.col(n) * PERCENT)
+def _may_match() -> Column:
+    """Whether sets of n and m shingles with bitmap and bitmap_b can be similar.
+
+    Each shingle that only one set has changes one bit, so the sets differ in as
+    many shingles as the bitmaps in bits, at least.
+    """
+    close = (F.col("n") * 100 >= F.col("m") * PERCENT) & (F.col("m") * 100 >= F.col("n") * PERCENT)
+    bits = [F.bit_count(F.get("bitmap", F.lit(i)).bitwiseXOR(F.get("bitmap_b", F.lit(i)))) for i in range(BITMAP_LONGS)]
+    return close & (reduce(Column.__add__, bits) * (100 + PERCENT) <= (F.col("n") + F.col("m")) * (100 - PERCENT))
 
 
-def _enough(pairs: DataFrame) -> DataFrame:
-    """Pairs (a, b) of sets of n and m shingles that share enough first shingles, from one row for each shared one."""
-    needed = F.least(F.lit(SHARED), F.ceil(F.greatest("n", "m") * PERCENT / 100))
-    return pairs.groupBy("a", "b", "n", "m").agg(F.count("*").alias("shared")).where(F.col("shared") >= needed).select("a", "b")
+def _shares_enough() -> Column:
+    """Whether the first shingles that sets of n and m shingles share are as many as similar sets must."""
+    return F.col("shared") >= F.least(F.lit(SHARED), F.ceil(F.greatest("n", "m") * PERCENT / 100))
 
 
 def _open_pairs(index: DataFrame, groups: DataFrame) -> DataFrame:
@@ -150,10 +164,12 @@ def _open_pairs(index: DataFrame, groups: DataFrame) -> DataFrame:
     main = main.groupBy("shingle").agg(F.max_by("low", F.struct("rows", "low")).alias("main"))
     rows = rows.join(main, "shingle", "left").withColumn("inside", F.coalesce(whole & (F.col("low") == F.col("main")), F.lit(False)))
     rows = rows.drop("main")
-    others = rows.select("shingle", *(F.col(c).alias(d) for c, d in zip(("a", "n", "low", "high", "inside"), ("b", "m", "low_b", "high_b", "inside_b"), strict=True)))
+    other_names = {"a": "b", "n": "m", "bitmap": "bitmap_b", "low": "low_b", "high": "high_b", "inside": "inside_b", "sets": "sets_b"}
+    others = rows.select("shingle", *(F.col(name).alias(other) for name, other in other_names.items()))
     apart = (F.least("low", "low_b") != F.greatest("high", "high_b")) & (F.col("inside_b") | (F.col("a") < F.col("b")))
-    met = rows.where(~F.col("inside")).join(others, "shingle").where(apart & (F.col("a") != F.col("b")) & _close("n", "m"))
-    return _enough(met)
+    possible = _may_match() | (F.greatest("sets", "sets_b") > 1)  # the bitmap is that of a group's first set
+    met = rows.where(~F.col("inside")).join(others, "shingle").where(apart & (F.col("a") != F.col("b")) & possible)
+    return met.groupBy("a", "b", "n", "m").agg(F.count("*").alias("shared")).where(_shares_enough()).select("a", "b")
 
 
 def group_near_duplicates(docs: DataFrame) -> DataFrame:
@@ -166,33 +182,40 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
     """
     spark = docs.sparkSession
     levels = spark.sparkContext.broadcast(common_levels(docs))
-    described = docs.select("id", "text").mapInArrow(_describe(levels), "id long, n int, sum long, xor long, first array<long>")
+    described = docs.select("id", "text").mapInArrow(_describe(levels), "id long, n int, sum long, xor long, first array<long>, bitmap array<long>")
     described = staged(described, "shingle-sets")
 
     # Equal sets count once; then those with the same size and first shingles form a group.
     filled = described.where("n > 0 and id is not null")
-    sets = filled.groupBy("n", "sum", "xor").agg(F.min("id").alias("node"), F.min_by("first", "id").alias("first"))
+    sets = filled.groupBy("n", "sum", "xor", "bitmap").agg(F.min("id").alias("node"), F.min_by("first", "id").alias("first"))
     same = Window.partitionBy("n", F.xxhash64("first"))
-    sets = staged(sets.select("node", "n", "sum", "xor", "first", F.min("node").over(same).alias("a")), "distinct-sets")
-    members = sets.select("a", "node")
+    sets = staged(sets.select("*", F.min("node").over(same).alias("a")), "distinct-sets")
+    members = sets.select("a", "node", "n", "bitmap")
+    leaders = members.where("a = node").drop("node")
 
     heads = sets.where("node = a").select("a", "n", F.explode("first").alias("shingle"))
     bucket = Window.partitionBy("shingle")
     index = heads.select("*", F.count("*").over(bucket).alias("rows"), F.min("a").over(bucket).alias("pivot"))
     index = staged(index.where("rows > 1").drop("rows"), "shingle-index")
 
-    pivots = heads.select(F.col("a").alias("pivot"), F.col("n").alias("m")).distinct()
-    stars = index.where("a <> pivot").join(pivots, "pivot").where(_close("n", "m"))
-    stars = _enough(stars.select(F.col("pivot").alias("a"), F.col("a").alias("b"), "n", "m"))
-    tried = staged(stars.union(members.where("a <> node")).distinct(), "first-pairs")
+    stars = index.where("a <> pivot").groupBy(F.col("pivot").alias("a"), F.col("a").alias("b")).agg(F.count("*").alias("shared"))
+    partners = leaders.select(F.col("a").alias("b"), F.col("n").alias("m"), F.col("bitmap").alias("bitmap_b"))
+    stars = stars.join(leaders, "a").join(partners, "b").where(_shares_enough() & _may_match()).select("a", "b")
+    tried = staged(stars.union(members.where("a <> node").select("a", "node")).distinct(), "first-pairs")
     links = staged(_verify(tried, docs), "first-links")
     found = connected_components(links)
 
-    placed = members.join(found, "node", "left").select("a", "node", F.coalesce("component", "node").alias("component"))
-    groups = placed.groupBy("a").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    placed = members.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    groups = placed.groupBy("a").agg(
+        F.min("component").alias("low"),
+        F.max("component").alias("high"),
+        F.count("*").alias("sets"),
+        F.min_by("bitmap", "node").alias("bitmap"),
+    )
     pairs = _open_pairs(index, groups).union(groups.where("low <> high").select("a", F.col("a").alias("b")))
-    others = placed.select(F.col("a").alias("b"), F.col("node").alias("node_b"), F.col("component").alias("component_b"))
-    pairs = pairs.join(placed, "a").join(others, "b").where("component <> component_b")
+    names = {"a": "b", "node": "node_b", "n": "m", "bitmap": "bitmap_b", "component": "component_b"}
+    others = placed.select(*(F.col(name).alias(other) for name, other in names.items()))
+    pairs = pairs.join(placed, "a").join(others, "b").where((F.col("component") != F.col("component_b")) & _may_match())
     pairs = pairs.select(F.least("node", "node_b").alias("a"), F.greatest("node", "node_b").alias("b")).distinct()
     more = staged(_verify(pairs.join(tried, ["a", "b"], "left_anti"), docs), "other-links")
     if not more.isEmpty():
