@@ -120,15 +120,23 @@ def _windows(features: np.ndarray):
 
 
 def _fit_chain(tokens: np.ndarray, toxic: np.ndarray, count: int, rounds: int = 300, rate: float = 0.1) -> ToxicityModel:
-    """Maximise the chain's regularised likelihood of the token labels (Adam)."""
+    """Maximise the chain's regularised likelihood of the token labels (Adam).
+
+    Equal sequences, most of which have no telling word, are taken once and weighted.
+    """
+    size, length, kinds = tokens.shape
+    rows, often = np.unique(np.column_stack([tokens.reshape(size, -1), toxic]), axis=0, return_counts=True)
+    tokens, toxic, often = rows[:, :-1].reshape(len(rows), length, kinds), rows[:, -1], often[:, None].astype(float)
     labels = ((tokens >= 0).any(axis=2) & (toxic[:, None] == 1)).astype(int)
-    size, length = labels.shape
+    slots = np.where(tokens < 0, count, tokens).ravel()
+    by_feature = lambda amounts: np.bincount(slots, np.repeat((amounts * often).ravel(), kinds), count + 1)[:count]
     # Parameters: one weight per feature, an unused one for "none", bias, moves.
     values, mean, square = np.zeros(count + 6), np.zeros(count + 6), np.zeros(count + 6)
     observed = np.zeros(count + 6)
-    np.add.at(observed, tokens[labels == 1].ravel(), 1)  # -1 falls on the last move and is set below
-    observed[count + 1] = labels.sum()
-    observed[count + 2 :] = np.bincount((labels[:, :-1] * 2 + labels[:, 1:]).ravel(), minlength=4)
+    observed[:count] = by_feature(labels)
+    observed[count + 1] = (labels * often).sum()
+    moved = labels[:, :-1] * 2 + labels[:, 1:]
+    observed[count + 2 :] = np.bincount(moved.ravel(), np.repeat(often.ravel(), length - 1), 4)
     for step in range(1, rounds + 1):
         weights = np.append(values[:count], 0.0)
         scores = weights[tokens].sum(axis=2) + values[count + 1]
@@ -147,11 +155,9 @@ def _fit_chain(tokens: np.ndarray, toxic: np.ndarray, count: int, rounds: int =
         pair = forward[:, :-1, :, None] * moves * (states * backward)[:, 1:, None, :]
         pair /= pair.sum(axis=(2, 3), keepdims=True)
         expected = np.zeros(count + 6)
-        expected[:count] = np.bincount(
-            np.where(tokens < 0, count, tokens).ravel(), np.repeat(single[:, :, 1].ravel(), tokens.shape[2]), count + 1
-        )[:count]
-        expected[count + 1] = single[:, :, 1].sum()
-        expected[count + 2 :] = pair.sum(axis=(0, 1)).ravel()
+        expected[:count] = by_feature(single[:, :, 1])
+        expected[count + 1] = (single[:, :, 1] * often).sum()
+        expected[count + 2 :] = (pair * often[:, :, None, None]).sum(axis=(0, 1)).ravel()
         slope = (observed - expected - 0.1 * values) / size
         slope[count] = 0
         mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope**2
@@ -159,15 +165,16 @@ def _fit_chain(tokens: np.ndarray, toxic: np.ndarray, count: int, rounds: int =
     return ToxicityModel(np.empty(0, np.uint64), values[:count], values[count + 1], values[count + 2 :].reshape(2, 2))
 
 
-def fit(labelled: DataFrame, documents: int = TRAINING_DOCUMENTS) -> ToxicityModel:
-    """Learn from the columns doc_id, text and toxic (0 or 1).
+def fit(docs: DataFrame, labels: DataFrame, documents: int = TRAINING_DOCUMENTS) -> ToxicityModel:
+    """Learn from docs (columns doc_id, text) and labels (doc_id, toxic: 0 or 1).
 
-    About `documents` rows are used, chosen by a hash of the id; more labels do
-    not change the model much, and the bound keeps training the same at any size.
+    About `documents` labels are used, chosen by a hash of the id; more do not
+    change the model much, and the bound keeps training the same at any size.
     """
-    rows = labelled.where("text is not null and toxic is not null")
-    share = min(1.0, documents / max(1, rows.count()))
-    rows = rows.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000)).select("text", "toxic")
+    labels = labels.where("toxic is not null").select("doc_id", "toxic")
+    share = min(1.0, documents / max(1, labels.count()))
+    labels = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
+    rows = docs.where("text is not null").join(F.broadcast(labels), "doc_id").select("text", "toxic")
     features = _telling(rows)
     if not len(features):
         return ToxicityModel(features, np.empty(0), -10.0, np.zeros((2, 2)))
@@ -241,6 +248,6 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document, learned from the labelled ones that are not held out."""
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
     labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "toxic").where(~held_out())
-    found = tag(docs, fit(docs.join(labels, "doc_id")))
+    found = tag(docs, fit(docs, labels))
     predicted = (F.col("score") >= TOXIC_FROM).cast("int")
     return found.select("doc_id", held_out().alias("held_out"), "score", predicted.alias("predicted"), "toxic_spans")
