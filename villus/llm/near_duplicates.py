@@ -31,6 +31,7 @@ PERCENT = 85
 SHARED = 3  # first shingles that a pair must share, for which as many more are indexed
 LEVEL_BITS = 20  # size of the table that tells common shingles from rare ones
 LOCALLY_COMMON = 3
+TEXTS_AT_ONCE = 2500
 BITMAP_LONGS = 4
 
 FACTORS = np.array([0xD6E8FEB86659FD93, 0xA0761D6478BD642F, 0xE7037ED1A0B428DB, 0x8EBC6AF09C88C6E3], np.uint64)
@@ -62,12 +63,13 @@ def shingle_sets(column: pa.Array, size: int = WORDS) -> Iterator[np.ndarray]:
 
 
 def _common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Shingles that several texts of a batch share, and how many do."""
+    """Shingles that several of some thousand texts share, and how many do."""
     for batch in batches:
-        sets = list(shingle_sets(batch.column("text")))
-        values, counts = np.unique(np.concatenate(sets) if sets else np.empty(0, np.uint64), return_counts=True)
-        often = counts >= LOCALLY_COMMON
-        yield pa.record_batch({"shingle": values[often].view(np.int64), "n": counts[often]})
+        for first in range(0, batch.num_rows, TEXTS_AT_ONCE):
+            sets = list(shingle_sets(batch.column("text").slice(first, TEXTS_AT_ONCE)))
+            values, counts = np.unique(np.concatenate(sets), return_counts=True)
+            often = counts >= LOCALLY_COMMON
+            yield pa.record_batch({"shingle": values[often].view(np.int64), "n": counts[often]})
 
 
 def common_levels(docs: DataFrame) -> np.ndarray:

@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 1 << 19  # keeps the arrays of a block small
 BASE = np.uint64(0x9E3779B97F4A7C15)
 BYTE_VALUES = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64)
 
@@ -81,7 +81,7 @@ def words(data: np.ndarray, starts: np.ndarray, letters: np.ndarray) -> Words:
     text = np.searchsorted(starts, start, "right") - 1
     if not len(start):
         return Words(start, end, text, np.empty(0, np.uint64))
-    size = 1 << max(21, int(len(data) - 1).bit_length())
+    size = 1 << max(19, int(len(data) - 1).bit_length())
     power, inverse = _powers(size)
     values = np.where(letters, BYTE_VALUES[ascii_lower_table()], np.uint64(0))[data]
     values *= power[: len(data)]
