@@ -140,6 +140,6 @@ def test_unfilled_matrix_keeps_nulls(spark, golden):
     assert rows == {"OTU1": {"B1C": 15.0, "B2C": None}, "OTU2": {"B1C": None, "B2C": 4.0}}
 
 
-def test_label_bound_fails_instead_of_widening(spark, golden):
-    with pytest.raises(Exception, match="more than 1 labels"):
-        otu_matrix.prod_otu_matrix(spark, golden, ["PRJ1"], max_labels=1).collect()
+def test_maps_have_as_many_labels_as_the_data(spark):
+    cells = spark.range(10_001).selectExpr("'OTU1' AS OTU", "concat('S', id) AS SampleID", "1.0D AS Value")
+    assert len(otu_matrix.otu_mean_matrix(cells).first()["Samples"]) == 10_001

@@ -108,9 +108,20 @@ def test_conform_types_rejects_and_casts(spark):
     assert publish.conform_types(df, "int").dtypes == [("s", "string"), ("n", "int"), ("d", "double")]
     with pytest.raises(ValueError, match="flag"):
         publish.conform_types(df.withColumn("flag", F.lit(True)))
+    with pytest.raises(ValueError, match="small"):
+        publish.conform_types(df.withColumn("small", F.lit(1).cast("float")))
+    labelled = df.withColumn("Samples", F.create_map(F.lit("a"), F.lit(1.0)))
+    assert publish.conform_types(labelled, label_maps=["Samples"]).columns == labelled.columns
+    with pytest.raises(ValueError, match="Samples"):
+        publish.conform_types(labelled)
     assert "`n` double" in publish.declared_schema(publish.conform_types(df))
 
 
+def test_sample_labels_equal_ignoring_case_are_rejected(spark):
+    with pytest.raises(ValueError, match="AN1C, an1C"):
+        publish.check_sample_labels(spark.createDataFrame([("an1C",), ("AN1C",), ("AN2C",)], "SampleID string"))
+
+
 def test_dataset_names_are_checked(spark, data_dir, scratch):
     with pytest.raises(ValueError):
         publish.publish_prod_otu_matrix(spark, f"{data_dir}/sf0.001", ["BR-19-0000"], output_root=scratch)

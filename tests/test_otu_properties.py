@@ -18,13 +18,13 @@ SAMPLE_IDS = [
 ]
 OTUS = ["OTU1", "OTU2", "OTU3", None, "OTU9"]
 VALUES = [1.0, 2.0, 5.0, 10.0, None, math.nan]
-PATTERN = re.compile(r".*[A-Z]-[A-Z]$")
+PATTERN = re.compile(r".*[A-Z]-[A-Z]")
 
 
 def expected_long(counts, animals, known):
     sums: dict[tuple, list[float]] = {}
     for sid, otu, value in counts:
-        if sid is None or otu not in known or not PATTERN.match(sid):
+        if sid is None or otu not in known or not PATTERN.fullmatch(sid):
             continue
         if sid[:-3] == "" or sid[:-3] not in animals or value is None or math.isnan(value):
             continue

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 # A sample ID ends in capital letter, hyphen, capital letter; anchored at the
 # start, with ``$`` also matching just before one final line feed.
 SAMPLE_ID_PATTERN = r"(?d)^.*[A-Z]-[A-Z]$"
+WHOLE_SAMPLE_ID_PATTERN = r"(?d)^.*[A-Z]-[A-Z]\z"
 
 
 def strip_assay_suffix(c: Column, letter: str) -> Column:
@@ -50,6 +51,11 @@ def matches_sample_pattern(c: Column) -> Column:
     return c.rlike(SAMPLE_ID_PATTERN)
 
 
+def is_whole_sample_id(c: Column) -> Column:
+    """Like :func:`matches_sample_pattern`, but nothing may follow, not even a line feed."""
+    return c.rlike(WHOLE_SAMPLE_ID_PATTERN)
+
+
 @dataclass(frozen=True)
 class IdLayout:
     """How an OTU count's sample ID encodes its animal and its matrix column.

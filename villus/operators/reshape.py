@@ -14,23 +14,18 @@ and each map is built inside one group without a cross join:
    label order, so no sort and no per-label lookup scan is needed.
 
 The map of every label comes from a scalar subquery: Spark evaluates it once
-per query and inlines the result.  It is bounded by ``max_labels`` and fails clearly
-beyond, like Spark's own pivot; the long forms serve studies wider than that.
+per query and inlines the result.  It is no larger than one output row.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from villus.functions.columns import q
 
-# Upper bound on the labels one map may carry (the same default as Spark's
-# ``spark.sql.pivotMaxValues``).
-DEFAULT_MAX_LABELS = 10_000
-
 
 def first_non_null(value: str, order: str) -> Column:
     """The value of the first row, in ``order``, where ``value`` is not null.
@@ -101,29 +96,19 @@ def zip_explode(
 
 
 def label_list(
-    cells: DataFrame, label: str, max_labels: int = DEFAULT_MAX_LABELS, compact: bool = False
+    cells: DataFrame, label: str, compact: bool = False
 ) -> DataFrame:
     """One row, one column ``labels``: the sorted distinct non-null labels of ``cells``.
 
-    At most ``max_labels + 1`` labels ever reach the single task that builds
-    the list; more than ``max_labels`` fails the query instead of silently
-    widening it.  With ``compact`` the labels lose their space characters, and
+    With ``compact`` the labels lose their space characters, and
     two labels that are then equal ignoring case fail the query, naming both.
     """
-    distinct = (
-        cells.select(q(label).alias("label")).where(F.col("label").isNotNull()).distinct()
-        .limit(max_labels + 1)
-    )
+    distinct = cells.select(q(label).alias("label")).where(F.col("label").isNotNull()).distinct()
     listed = distinct.agg(F.sort_array(F.collect_list("label")).alias("labels"))
     labels = F.col("labels")
     if compact:
         labels = F.transform(labels, lambda s: F.replace(s, F.lit(" "), F.lit("")))
-    checked = listed.select(
-        F.when(
-            F.size("labels") > max_labels,
-            F.raise_error(F.lit(f"more than {max_labels} labels; use the long form")),
-        ).otherwise(labels).alias("labels")
-    )
+    checked = listed.select(labels.alias("labels"))
     if compact:
         lowered = F.transform(F.col("labels"), lambda s: F.lower(s))
         checked = checked.select(
@@ -139,21 +124,20 @@ def label_list(
 
 
 def label_array(
-    cells: DataFrame, label: str, max_labels: int = DEFAULT_MAX_LABELS, compact: bool = False
+    cells: DataFrame, label: str, compact: bool = False
 ) -> Column:
     """The label list of :func:`label_list` as an array column (a scalar subquery).
 
     Spark evaluates it once per query and inlines the result.
     """
-    return label_list(cells, label, max_labels, compact).scalar()
+    return label_list(cells, label, compact).scalar()
 
 
 def filled_label_map(
-    cells: DataFrame, label: str, fill: float | None, max_labels: int = DEFAULT_MAX_LABELS,
-    compact: bool = False,
+    cells: DataFrame, label: str, fill: float | None, compact: bool = False
 ) -> Column:
     """A map from every label to ``fill``, keys ascending, as a scalar subquery."""
-    listed = label_list(cells, label, max_labels, compact)
+    listed = label_list(cells, label, compact)
     filled = listed.select(
         F.map_from_arrays(
             F.col("labels"), F.array_repeat(F.lit(fill).cast("double"), F.size("labels"))
@@ -187,29 +171,22 @@ def cells_to_map(
     value: str,
     fill: float | None,
     out: str,
-    max_labels: int = DEFAULT_MAX_LABELS,
-    compact: bool = False,
-) -> tuple[DataFrame, Column]:
+    attach: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> DataFrame:
     """One row per key with a map ``out`` of every label to its cell or ``fill``.
 
     The label list is read from the grouped entries themselves, so the label
     query and the map query share one shuffle, which adaptive execution runs
-    once and reuses.  With ``compact`` labels lose their spaces (clashes fail).
-    Returns the rows and the map of every label to ``fill``.
+    once and reuses.  ``attach`` may join columns to the rows; the maps are
+    built after it, so that only cells that exist are shuffled or broadcast.
     """
     keys = [key] if isinstance(key, str) else list(key)
     grouped = collect_entries(cells, keys, label, value)
     labels = grouped.select(F.explode(F.col("__entries").getField("label")).alias("__label"))
-    filled = filled_label_map(labels, "__label", fill, max_labels, compact)
-    entries = F.col("__entries")
-    if compact:
-        entries = F.transform(entries, lambda e: F.struct(
-            F.replace(e.getField("label"), F.lit(" "), F.lit("")).alias("label"),
-            e.getField("value").alias("value"),
-        ))
-    staged = grouped.select(*[q(k) for k in keys], entries.alias("__entries"), filled.alias("__filled"))
-    rows = staged.select(*[q(k) for k in keys], merge_into(F.col("__filled"), F.col("__entries")).alias(out))
-    return rows, filled
+    filled = filled_label_map(labels, "__label", fill)
+    rows = attach(grouped)
+    merged = merge_into(F.col("__filled"), F.col("__entries")).alias(out)
+    return rows.select("*", filled.alias("__filled")).select(*[merged if c == "__entries" else q(c) for c in rows.columns])
 
 
 def mean_cells(counts: DataFrame, key: str, label: str, value: str) -> DataFrame:

@@ -14,20 +14,20 @@ The counts table is the largest input.  The build keeps it narrow and cheap:
   count) and the missing labels are filled with zero.
 
 The long form (one row per OTU and label) is the same plan without the last
-step, for studies whose label count exceeds the map bound.
+step, for studies too wide to read as a matrix.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from villus.functions.columns import q
-from villus.functions.ids import FARM_LAYOUT, PET_LAYOUT, IdLayout
+from villus.functions.ids import FARM_LAYOUT, PET_LAYOUT, IdLayout, is_whole_sample_id
 from villus.operators.joins import join_known_otus, join_matrix_taxonomy
-from villus.operators.reshape import DEFAULT_MAX_LABELS, cells_to_map, mean_cells
+from villus.operators.reshape import cells_to_map, mean_cells
 from villus.operators.scope import distinct_animal_ids, scope_counts
 from villus.sources import extracts
 from villus.sources.lab_tables import LabTables
@@ -53,7 +53,7 @@ def kept_counts(
     """
     counts = counts.where(F.col("sampleid").isNotNull()).select("sampleid", "OTU", "value")
     known = join_known_otus(counts, taxonomy)
-    scoped = scope_counts(known, animal_ids, layout)
+    scoped = scope_counts(known.where(is_whole_sample_id(F.col("sampleid"))), animal_ids, layout)
     return scoped.select("OTU", layout.label(F.col("sampleid")).alias("Label"), "sampleid", "value")
 
 
@@ -68,7 +68,7 @@ def otu_long(
 
 
 def otu_mean_matrix(
-    cells: DataFrame, max_labels: int = DEFAULT_MAX_LABELS, fill: float | None = None
+    cells: DataFrame, fill: float | None = None, attach: Callable[[DataFrame], DataFrame] = lambda rows: rows
 ) -> DataFrame:
     """Rows per OTU with map ``Samples`` of every label to its mean, ``fill`` elsewhere."""
     # At most one row per taxonomy entry (a fixed-size table) is built here,
@@ -76,10 +76,7 @@ def otu_mean_matrix(
     # instead of leaving adaptive execution to pack the small shuffle into
     # one task.
     cores = cells.sparkSession.sparkContext.defaultParallelism
-    rows, _ = cells_to_map(
-        cells.repartition(cores, "OTU"), "OTU", "SampleID", "Value", fill, "Samples", max_labels
-    )
-    return rows
+    return cells_to_map(cells.repartition(cores, "OTU"), "OTU", "SampleID", "Value", fill, "Samples", attach)
 
 
 def fill_zero(matrix: DataFrame, column: str = "Samples") -> DataFrame:
@@ -94,7 +91,6 @@ def otu_matrix(
     taxonomy: DataFrame,
     animal_ids: DataFrame,
     layout: IdLayout,
-    max_labels: int = DEFAULT_MAX_LABELS,
 ) -> DataFrame:
     """The filled, annotated matrix: ``OTU``, ``Samples``, seven ranks.
 
@@ -102,18 +98,17 @@ def otu_matrix(
     per OTU) supplies the ranks.
     """
     cells = otu_long(counts, taxonomy_source, animal_ids, layout)
-    matrix = otu_mean_matrix(cells, max_labels, fill=0.0)
-    return join_matrix_taxonomy(matrix, taxonomy)
+    return otu_mean_matrix(cells, 0.0, lambda rows: join_matrix_taxonomy(rows, taxonomy))
 
 
 def _otu_matrix_job(
-    spark: SparkSession, folder: str, project_ids: Sequence[str], layout: IdLayout, max_labels: int
+    spark: SparkSession, folder: str, project_ids: Sequence[str], layout: IdLayout
 ) -> DataFrame:
     t = LabTables(spark, folder)
     ids = scoped_animal_ids(t, layout, project_ids)
     return otu_matrix(
         t.counts(), t.source("taxonomy").select(F.col("otu").alias("OTU")), t.scan("taxonomy"),
-        ids, layout, max_labels,
+        ids, layout,
     )
 
 
@@ -121,20 +116,18 @@ def prod_otu_matrix(
     spark: SparkSession,
     folder: str,
     project_ids: Sequence[str] = FARM_PROJECTS,
-    max_labels: int = DEFAULT_MAX_LABELS,
 ) -> DataFrame:
     """OTU-by-sample mean abundance of the farm samples of the listed studies."""
-    return _otu_matrix_job(spark, folder, project_ids, FARM_LAYOUT, max_labels)
+    return _otu_matrix_job(spark, folder, project_ids, FARM_LAYOUT)
 
 
 def pets_otu_matrix(
     spark: SparkSession,
     folder: str,
     project_ids: Sequence[str] = PET_PROJECTS,
-    max_labels: int = DEFAULT_MAX_LABELS,
 ) -> DataFrame:
     """OTU-by-sample mean abundance of the pet samples of the listed studies."""
-    return _otu_matrix_job(spark, folder, project_ids, PET_LAYOUT, max_labels)
+    return _otu_matrix_job(spark, folder, project_ids, PET_LAYOUT)
 
 
 def _otu_long_job(spark: SparkSession, folder: str, project_ids: Sequence[str], layout: IdLayout) -> DataFrame:
@@ -157,20 +150,18 @@ def pivot_otu_mean(
     spark: SparkSession,
     folder: str,
     project_ids: Sequence[str] = FARM_PROJECTS,
-    max_labels: int = DEFAULT_MAX_LABELS,
 ) -> DataFrame:
     """Farm matrix of means before filling and ranks: null where a cell has no count."""
-    return otu_mean_matrix(prod_otu_long(spark, folder, project_ids), max_labels, fill=None)
+    return otu_mean_matrix(prod_otu_long(spark, folder, project_ids))
 
 
 def matrix_with_taxonomy(
     spark: SparkSession,
     folder: str,
     project_ids: Sequence[str] = FARM_PROJECTS,
-    max_labels: int = DEFAULT_MAX_LABELS,
 ) -> DataFrame:
     """The unfilled farm matrix with the seven taxonomy ranks appended."""
-    matrix = pivot_otu_mean(spark, folder, project_ids, max_labels)
+    matrix = pivot_otu_mean(spark, folder, project_ids)
     return join_matrix_taxonomy(matrix, LabTables(spark, folder).scan("taxonomy"))
 
 
@@ -178,10 +169,9 @@ def filled_matrix(
     spark: SparkSession,
     folder: str,
     project_ids: Sequence[str] = FARM_PROJECTS,
-    max_labels: int = DEFAULT_MAX_LABELS,
 ) -> DataFrame:
     """The annotated farm matrix with missing cells set to 0.0 (equals the farm matrix)."""
-    return fill_zero(matrix_with_taxonomy(spark, folder, project_ids, max_labels))
+    return fill_zero(matrix_with_taxonomy(spark, folder, project_ids))
 
 
 def otu_sample_labels(
@@ -209,7 +199,7 @@ kept AS (
          CASE WHEN isnan(value) THEN NULL ELSE value END AS v
   FROM otucount
   WHERE otu IN (SELECT otu FROM taxonomy)
-    AND regexp_matches(sampleid, '^[^\\n]*[A-Z]-[A-Z]\\n?$')
+    AND regexp_matches(sampleid, '^[^\\n]*[A-Z]-[A-Z]$')
     AND substring(sampleid, 1, greatest(length(sampleid) - {cut}, 0))
         IN (SELECT "AnimalID" FROM scoped WHERE "AnimalID" IS NOT NULL AND "AnimalID" <> '')
 )"""

@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from villus.functions.columns import coalesce_columns, merge, q, quote, select_as
 from villus.functions.ids import strip_assay_suffix, strip_trailing_chars
 from villus.operators.joins import join_animal_kits, join_project_metadata
-from villus.operators.reshape import DEFAULT_MAX_LABELS, filled_label_map, merge_into
+from villus.operators.reshape import filled_label_map, merge_into
 from villus.operators.scope import distinct_animal_ids, scope_animals, scope_by_animal
 from villus.schemas import PETS_SAMPLE_TABLE_COLUMNS, PROD_SAMPLE_TABLE_COLUMNS
 from villus.sources import extracts
@@ -64,7 +64,6 @@ def assay_pivot(
     value: str,
     out: str,
     keep_order_column: bool,
-    max_labels: int = DEFAULT_MAX_LABELS,
     compact_keys: bool = False,
 ) -> AssayPivot:
     """One row per assay sample with its attributes and a label map ``out``.
@@ -76,8 +75,7 @@ def assay_pivot(
     Two aggregation levels, both with partial aggregation: per (sample,
     label) the first value and, per attribute, its first non-null value with
     the key it came from; then per sample the attribute with the smallest
-    key and the list of cells.  The label list reads the per-sample rows, so
-    it shares their shuffle.
+    key and the list of cells.
     """
     key, lab, val = quote("UniqueKey"), quote(label), quote(value)
     rows = rows.where(q("SampleID").isNotNull())
@@ -101,7 +99,7 @@ def assay_pivot(
     complete = reduce(lambda x, y: x & y, [q(c).isNotNull() for c in index])
     kept = per_sample.where(complete & (F.size("__entries") > 0))
     labels = kept.select(F.explode(F.col("__entries").getField("label")).alias("__label"))
-    empty = filled_label_map(labels, "__label", None, max_labels, compact_keys)
+    empty = filled_label_map(labels, "__label", None, compact_keys)
     entries = F.col("__entries")
     if compact_keys:
         entries = F.transform(entries, lambda e: F.struct(
@@ -114,17 +112,17 @@ def assay_pivot(
 
 
 def pivot_histology(
-    histo: DataFrame, max_labels: int = DEFAULT_MAX_LABELS, compact_keys: bool = False
+    histo: DataFrame, compact_keys: bool = False
 ) -> AssayPivot:
     """Histology per sample: index columns and a ``Scores`` map."""
-    return assay_pivot(histo, HISTO_ATTRIBUTES, "Score", "Value", "Scores", True, max_labels, compact_keys)
+    return assay_pivot(histo, HISTO_ATTRIBUTES, "Score", "Value", "Scores", True, compact_keys)
 
 
 def pivot_gene_expression(
-    gene: DataFrame, max_labels: int = DEFAULT_MAX_LABELS, compact_keys: bool = False
+    gene: DataFrame, compact_keys: bool = False
 ) -> AssayPivot:
     """Gene expression per sample: index columns and a ``Genes`` map."""
-    return assay_pivot(gene, GENE_ATTRIBUTES, "TargetGene", "DeltaCq", "Genes", False, max_labels, compact_keys)
+    return assay_pivot(gene, GENE_ATTRIBUTES, "TargetGene", "DeltaCq", "Genes", False, compact_keys)
 
 
 def join_assays(
@@ -176,15 +174,14 @@ def prod_sample_frame(
     histo: DataFrame,
     gene: DataFrame,
     project_ids: Sequence[str],
-    max_labels: int = DEFAULT_MAX_LABELS,
 ) -> DataFrame:
     """The farm sample table from scanned tables; map keys lose their spaces."""
     scoped = scope_animals(animals, kits, project_ids)
     animal_ids = scoped.select("AnimalID").distinct()
     assays = join_assays(
         microbiome,
-        pivot_gene_expression(gene, max_labels, compact_keys=True),
-        pivot_histology(histo, max_labels, compact_keys=True),
+        pivot_gene_expression(gene, compact_keys=True),
+        pivot_histology(histo, compact_keys=True),
         animal_ids,
     )
     # Every assay row carries a scoped animal ID, so only scoped animals can
@@ -198,13 +195,12 @@ def prod_sample_table(
     spark: SparkSession,
     folder: str,
     project_ids: Sequence[str] = FARM_PROJECTS,
-    max_labels: int = DEFAULT_MAX_LABELS,
 ) -> DataFrame:
     """One row per farm microbiome sample of the listed studies, with assays and attributes."""
     t = LabTables(spark, folder)
     return prod_sample_frame(
         t.scan("projects"), t.scan("kits_prod"), t.scan("animals_prod"), t.scan("microbiome"),
-        t.scan("histo"), t.scan("geneexpression"), project_ids, max_labels,
+        t.scan("histo"), t.scan("geneexpression"), project_ids,
     )
 
 
