@@ -95,7 +95,7 @@ def fit(labelled: DataFrame) -> LanguageModel:
 
     What reaches the driver are counts: at most 2**17 buckets for each language.
     """
-    rows = labelled.where("lang is not null and text is not null").select("lang", "text")
+    rows = texts.small_batches(labelled).where("lang is not null and text is not null").select("lang", "text")
     counts = rows.mapInArrow(_count, "lang string, bucket int, n long").groupBy("lang", "bucket").agg(F.sum("n").alias("n"))
     table = counts.toPandas()
     languages = sorted(table["lang"].unique())
@@ -225,5 +225,6 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 def keep_identified(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents in which some language is found; those without a letter go."""
-    found = identify(docs, fit(docs.where("doc_id is not null").where(~held_out())))
+    model = fit(docs.where("doc_id is not null").where(~held_out()))
+    found = identify(docs, model)
     return found.where(F.col("lang_pred") != UNDETERMINED).select(docs.columns)

@@ -64,12 +64,11 @@ def shingle_sets(column: pa.Array, size: int = WORDS) -> Iterator[np.ndarray]:
 
 def _common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Shingles that several of some thousand texts share, and how many do."""
-    for batch in batches:
-        for first in range(0, batch.num_rows, TEXTS_AT_ONCE):
-            sets = list(shingle_sets(batch.column("text").slice(first, TEXTS_AT_ONCE)))
-            values, counts = np.unique(np.concatenate(sets), return_counts=True)
-            often = counts >= LOCALLY_COMMON
-            yield pa.record_batch({"shingle": values[often].view(np.int64), "n": counts[often]})
+    for part in texts.gathered(batches, TEXTS_AT_ONCE):
+        sets = [values for batch in part for values in shingle_sets(batch.column("text"))]
+        values, counts = np.unique(np.concatenate([np.empty(0, np.uint64), *sets]), return_counts=True)
+        often = counts >= LOCALLY_COMMON
+        yield pa.record_batch({"shingle": values[often].view(np.int64), "n": counts[often]})
 
 
 def common_levels(docs: DataFrame) -> np.ndarray:
@@ -182,7 +181,7 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
     with nothing.  Rows that share an id are one document; a row without an id
     links with nothing and has no component.
     """
-    spark = docs.sparkSession
+    spark = texts.small_batches(docs).sparkSession
     levels = spark.sparkContext.broadcast(common_levels(docs))
     described = docs.select("id", "text").mapInArrow(_describe(levels), "id long, n int, sum long, xor long, first array<long>, bitmap array<long>")
     described = staged(described, "shingle-sets")

@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 BLOCK_BYTES = 1 << 19  # keeps the arrays of a block small
+BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+TEXTS_PER_BATCH = 1000  # texts are long, and each batch lies in memory several times
 BASE = np.uint64(0x9E3779B97F4A7C15)
 BYTE_VALUES = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64)
 
@@ -24,6 +26,27 @@ class Words(NamedTuple):
     hash: np.ndarray  # 64-bit hash of its folded bytes
 
 
+def small_batches(docs: DataFrame) -> DataFrame:
+    """Have the session hand rows to Python in batches that suit long texts, unless its batches are smaller yet."""
+    conf = docs.sparkSession.conf
+    if not 0 < int(conf.get(BATCH_ROWS)) <= TEXTS_PER_BATCH:
+        conf.set(BATCH_ROWS, str(TEXTS_PER_BATCH))
+    return docs
+
+
+def gathered(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[list[pa.RecordBatch]]:
+    """Lists of successive batches that hold at least `rows` rows together; the last may hold fewer."""
+    part: list[pa.RecordBatch] = []
+    for batch in batches:
+        if batch.num_rows:
+            part.append(batch)
+        if sum(b.num_rows for b in part) >= rows:
+            yield part
+            part = []
+    if part:
+        yield part
+
+
 def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of a string column and where each text starts; a null counts as empty."""
     column = pc.fill_null(column, "").cast(pa.large_string())
@@ -105,7 +128,7 @@ def map_texts(docs: DataFrame, function: Callable[[pa.Array], list[pa.Array]], a
     `added` declares them (DDL); columns of docs with these names are replaced.
     """
     new = StructType.fromDDL(added)
-    kept = docs.drop(*new.names)
+    kept = small_batches(docs).drop(*new.names)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
