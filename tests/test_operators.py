@@ -12,7 +12,9 @@ from villus.functions.columns import check_distinct_names, merge
 from villus.functions.ids import concat_key, drop_last_chars, matches_sample_pattern, strip_assay_suffix, strip_trailing_chars
 from villus.operators.order import rank_by
 from villus.plans import otu_matrix, publish, steps
-from villus.sources.lab_tables import dedupe_by_key, scan
+from villus.schemas import TABLES
+from villus.sources.extracts import read_count_batches, scan_otu_counts
+from villus.sources.lab_tables import conform_source, dedupe_by_key, read_source, scan
 
 
 def one_col(spark, values, name="s"):
@@ -175,14 +177,17 @@ def test_zip_explode_keeps_every_histology_cell(spark, data_dir):
     folder = f"{data_dir}/odd"
     exploded = steps.zip_explode(spark, folder)
     histo = scan(spark, folder, "histo").where(F.col("SampleID").isNotNull())
+    assert exploded.columns == ["SampleID", "AnimalID", "SampleLocation", "ResearchNumber", "UniqueKey", "Score", "Value"]
+    firsts = {r["SampleID"]: tuple(r)[1:] for r in steps.group_first(spark, folder).collect()}
+    assert all(tuple(r)[1:5] == firsts[r["SampleID"]] for r in exploded.collect())
     a = sorted(exploded.select("SampleID", "Score", "Value").collect(), key=str)
     b = sorted(histo.select("SampleID", "Score", "Value").collect(), key=str)
     assert a == b
 
 
-def test_composite_key_join_matches_brute_force(spark, data_dir):
+def test_sample_location_pairs_match_brute_force(spark, data_dir):
     folder = f"{data_dir}/odd"
-    got = steps.join_composite_key(spark, folder).collect()
+    got = steps.pair_sample_locations(spark, folder).collect()
     micro = steps.scope_samples(spark, folder).collect()
     animals = {r["AnimalID"] for r in steps.scope_animals(spark, folder).collect()}
     gene = [r for r in scan(spark, folder, "geneexpression").collect() if r["AnimalID"] in animals]
@@ -196,7 +201,8 @@ def test_composite_key_join_matches_brute_force(spark, data_dir):
     expected = Counter()
     for m in micro:
         for g in gene:
-            if key(m["SampleID"], m["SampleLocation"], "M") == key(g["SampleID"], g["SampleLocation"], "G"):
+            own = key(m["SampleID"], m["SampleLocation"], "M")
+            if own is not None and own == key(g["SampleID"], g["SampleLocation"], "G"):
                 expected[(m["RunID"], m["AlphaShannon"], g["UniqueKey"])] += 1
     assert Counter((r["RunID"], r["AlphaShannon"], r["UniqueKey"]) for r in got) == expected
 
@@ -207,3 +213,20 @@ def test_hash_bucket_predicates_cover_every_row():
     assert hash_bucket_predicates("h(k)", 3) == [
         "MOD(h(k), 3) = 0", "MOD(h(k), 3) = 1", "(MOD(h(k), 3) = 2 OR h(k) IS NULL)",
     ]
+
+
+@pytest.mark.parametrize("batch_rows", [7, 10_000])
+def test_count_batches_lose_and_repeat_nothing(spark, data_dir, batch_rows):
+    folder = f"{data_dir}/odd"
+    before = spark.conf.get("spark.sql.parquet.columnarReaderBatchSize")
+    got = read_count_batches(spark, folder, batch_rows)
+    assert Counter(map(tuple, got.collect())) == Counter(map(tuple, scan_otu_counts(spark, folder).collect()))
+    assert spark.conf.get("spark.sql.parquet.columnarReaderBatchSize") == before
+
+
+def test_source_tables_with_missing_or_mistyped_columns_fail(spark, data_dir):
+    animals = read_source(spark, f"{data_dir}/odd", "animals_prod")
+    with pytest.raises(ValueError, match="missing column 'pen'"):
+        conform_source(animals.drop("pen"), TABLES["animals_prod"])
+    with pytest.raises(ValueError, match="'pen' is bigint, declared int"):
+        conform_source(animals.withColumn("pen", F.col("pen").cast("long")), TABLES["animals_prod"])

@@ -79,22 +79,6 @@ def group_collect(
     )
 
 
-def zip_explode(
-    firsts: DataFrame,
-    lists: DataFrame,
-    fields: Sequence[tuple[str, str]],
-    key: str = "SampleID",
-) -> DataFrame:
-    """Expand aligned lists back to rows that repeat the key's chosen attributes.
-
-    ``fields`` pairs each list column with the name of its element column.
-    """
-    attrs = [c for c in firsts.columns if c != key]
-    zipped = F.arrays_zip(*[q(lst).alias(elem) for lst, elem in fields])
-    joined = firsts.join(lists, key, "inner")
-    return joined.select(q(key), *[q(a) for a in attrs], F.inline(zipped))
-
-
 def label_list(
     cells: DataFrame, label: str, compact: bool = False
 ) -> DataFrame:

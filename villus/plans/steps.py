@@ -29,6 +29,7 @@ from villus.operators.order import rank_by
 from villus.plans import sample_tables as st
 from villus.plans.otu_matrix import FARM_PROJECTS, PET_PROJECTS, otu_long, scoped_animal_ids
 from villus.schemas import RANKS
+from villus.session import staged
 from villus.sources import extracts
 from villus.sources.lab_tables import LabTables
 
@@ -136,11 +137,10 @@ def group_collect(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def zip_explode(spark: SparkSession, folder: str) -> DataFrame:
-    """Histology rows rebuilt from the lists, repeating the sample's chosen attributes."""
+    """Histology readings with the attributes chosen for their sample in place of their own."""
     histo = LabTables(spark, folder).scan("histo")
     firsts = reshape.group_first(histo, st.HISTO_ATTRIBUTES)
-    lists = reshape.group_collect(histo, [("Score", "Scores"), ("Value", "Values")])
-    return reshape.zip_explode(firsts, lists, [("Scores", "Score"), ("Values", "Value")])
+    return firsts.join(histo.select("SampleID", "Score", "Value"), "SampleID")
 
 
 def pivot_histology(spark: SparkSession, folder: str) -> DataFrame:
@@ -180,6 +180,7 @@ def sort_matrix(spark: SparkSession, folder: str, project_ids: Sequence[str] = F
         t.counts(), t.source("taxonomy").select(F.col("otu").alias("OTU")),
         scoped_animal_ids(t, FARM_LAYOUT, project_ids), FARM_LAYOUT,
     )
+    cells = staged(cells.select("OTU", "SampleID"), "matrix-cells")  # both orders come from one read of the counts
     labels = reshape.label_array(cells, "SampleID")
     columns = F.concat(F.array(F.lit("OTU")), labels, F.array(*[F.lit(r) for r in RANKS]))
     otus = cells.select("OTU").distinct().join(t.scan("taxonomy").select("OTU"), "OTU", "left_semi")
@@ -266,40 +267,19 @@ def coalesce_columns(spark: SparkSession, folder: str, project_ids: Sequence[str
     )
 
 
-# Null keys pair with each other in the composite-key join; the null group is
-# spread over this many tasks so one hot group never lands in a single task.
-NULL_KEY_SPREAD = 64
+def pair_sample_locations(spark: SparkSession, folder: str, project_ids: Sequence[str] = FARM_PROJECTS) -> DataFrame:
+    """Scoped microbiome and gene rows of the same sample and location (column ``Key``).
 
-
-def join_composite_key(spark: SparkSession, folder: str, project_ids: Sequence[str] = FARM_PROJECTS) -> DataFrame:
-    """Microbiome and gene rows paired on ``SampleID-SampleLocation``, null keys matching.
-
-    Non-null keys join as a plain equi join.  Rows with a null key all match
-    each other, so that group is joined separately: gene rows are copied to
-    ``NULL_KEY_SPREAD`` buckets and each microbiome row goes to one bucket by
-    hash, which spreads the pairs of the hot null group over many tasks.
+    Rows without a sample ID or a location belong to no pair.
     """
     t = LabTables(spark, folder)
     ids = _farm_scope(t, project_ids)
-    micro = scope.scope_by_animal(t.scan("microbiome"), ids).withColumn(
-        "SampleID", strip_assay_suffix(F.col("SampleID"), "M")
-    )
-    gene = scope.scope_by_animal(t.scan("geneexpression"), ids).withColumn(
-        "SampleID", strip_assay_suffix(F.col("SampleID"), "G")
-    )
-    micro = micro.withColumn("Key", concat_key(F.col("SampleID"), F.col("SampleLocation")))
-    gene = gene.withColumn("Key", concat_key(F.col("SampleID"), F.col("SampleLocation")))
-    keyed = merge(micro.where(F.col("Key").isNotNull()), gene.where(F.col("Key").isNotNull()), on="Key")
-    bucket = "__bucket"
-    micro_null = micro.where(F.col("Key").isNull()).withColumn(
-        bucket, F.pmod(F.xxhash64(*micro.columns), F.lit(NULL_KEY_SPREAD))
-    )
-    gene_null = gene.where(F.col("Key").isNull()).drop("Key").withColumn(
-        bucket, F.explode(F.sequence(F.lit(0).cast("long"), F.lit(NULL_KEY_SPREAD - 1).cast("long")))
-    )
-    paired = merge(micro_null, gene_null, on=bucket)
-    return keyed.unionByName(paired.select(*keyed.columns))
-
+    keyed = []
+    for table, letter in (("microbiome", "M"), ("geneexpression", "G")):
+        rows = scope.scope_by_animal(t.scan(table), ids)
+        rows = rows.withColumn("SampleID", strip_assay_suffix(F.col("SampleID"), letter))
+        keyed.append(rows.withColumn("Key", concat_key(F.col("SampleID"), F.col("SampleLocation"))))
+    return merge(*keyed, on="Key")
 
 
 # Equivalent SQL for the steps with a fixed result, default studies, used by

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from villus.schemas import ANIMALS_PROD, HISTO, TABLES
-from villus.sources.lab_tables import dedupe_by_key, read_source, relabel, scan
+from villus.sources.lab_tables import counts_for_matrix, dedupe_by_key, read_source, relabel, scan
 
 
 def scan_projects(spark: SparkSession, folder: str) -> DataFrame:
@@ -63,6 +63,17 @@ def scan_otu_counts(spark: SparkSession, folder: str) -> DataFrame:
     return scan(spark, folder, "otucount")
 
 
+def read_count_batches(spark: SparkSession, folder: str, batch_rows: int = 10_000) -> DataFrame:
+    """OTU counts as the matrix jobs read them, in batches of ``batch_rows`` rows appended to one table.
+
+    The Parquet reader makes the batches; its batch size is set in a session of
+    the frame's own, so that other reads keep theirs.  Every row comes once.
+    """
+    own = spark.newSession()
+    own.conf.set("spark.sql.parquet.columnarReaderBatchSize", str(batch_rows))
+    return counts_for_matrix(own, folder)
+
+
 def relabel_histology(spark: SparkSession, folder: str) -> DataFrame:
     """Histology rows renamed to display names, every row and NaN kept."""
     return relabel(read_source(spark, folder, "histo"), HISTO)

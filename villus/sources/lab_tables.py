@@ -27,9 +27,8 @@ def table_path(folder: str, name: str) -> str:
 def source_expressions(df: DataFrame, spec: TableSpec) -> dict[str, str]:
     """SQL expression reading each declared source column of ``spec`` from ``df``.
 
-    Names are matched ignoring case.  Integer columns may arrive as any
-    integer width and are cast to the declared ``int``; every other mismatch,
-    and a missing column, raises ``ValueError`` naming the column.
+    Names are matched ignoring case.  A missing column, and one of another type
+    than declared, raises ``ValueError`` naming the column.
     """
     by_lower = {f.name.lower(): f for f in df.schema.fields}
     exprs = {}
@@ -38,16 +37,11 @@ def source_expressions(df: DataFrame, spec: TableSpec) -> dict[str, str]:
         if field is None:
             raise ValueError(f"{spec.name}: missing column {c.source!r}")
         actual = field.dataType
-        expr = quote(field.name)
         if actual != c.dtype:
-            integral = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
-            if not (isinstance(actual, integral) and isinstance(c.dtype, T.IntegerType)):
-                raise ValueError(
-                    f"{spec.name}: column {c.source!r} is {actual.simpleString()}, "
-                    f"declared {c.dtype.simpleString()}"
-                )
-            expr = f"CAST({expr} AS INT)"
-        exprs[c.source] = expr
+            raise ValueError(
+                f"{spec.name}: column {c.source!r} is {actual.simpleString()}, declared {c.dtype.simpleString()}"
+            )
+        exprs[c.source] = quote(field.name)
     return exprs
 
 
@@ -99,8 +93,8 @@ def dedupe_by_key(df: DataFrame, key: str) -> DataFrame:
     The other columns are compared in column order, null first, strings by
     code point, numbers by value; exact repeats therefore collapse and the
     choice does not depend on input order or partitioning.  Written as one
-    grouped ``min`` over a struct, so it is a hash aggregate with map-side
-    partial aggregation: a key repeated on a third of all rows is reduced
+    grouped ``min`` over a struct, so it aggregates map-side
+    first: a key repeated on a third of all rows is reduced
     before the shuffle.  Column order is unchanged.
     """
     others = [c for c in df.columns if c != key]
