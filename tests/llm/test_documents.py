@@ -56,6 +56,15 @@ def test_bitmap_never_rules_out_similar_sets(spark):
     assert [r[0] for r in frame.select(near_duplicates._may_match()).collect()] == [False, True]
 
 
+def test_groups_meet_whichever_of_them_leads_a_bucket(spark):
+    # 10 and 20 share three shingles; the component of each leads one bucket that the other's does not.
+    rows = [(10, 1), (11, 1), (20, 1), (10, 2), (20, 2), (21, 2), (10, 3), (20, 3), (21, 3)]
+    index = spark.createDataFrame([(a, 40, s) for a, s in rows], "a long, n int, shingle long")
+    groups = [(a, low, low, 1, [0, 0, 0, 0]) for a, low in ((10, 10), (11, 10), (20, 20), (21, 20))]
+    groups = spark.createDataFrame(groups, "a long, low long, high long, sets long, bitmap array<long>")
+    assert [tuple(sorted(r)) for r in near_duplicates._open_pairs(index, groups).collect()] == [(10, 20)]
+
+
 def test_components_of_a_chain_and_a_ring(spark):
     links = [(i, i + 1) for i in range(1, 30)] + [(50, 52), (52, 51), (51, 50), (60, 60)]
     found = connected_components(spark.createDataFrame(links, "a long, b long")).collect()

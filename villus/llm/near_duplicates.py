@@ -170,7 +170,11 @@ def _open_pairs(index: DataFrame, groups: DataFrame) -> DataFrame:
     apart = (F.least("low", "low_b") != F.greatest("high", "high_b")) & (F.col("inside_b") | (F.col("a") < F.col("b")))
     possible = _may_match() | (F.greatest("sets", "sets_b") > 1)  # the bitmap is that of a group's first set
     met = rows.where(~F.col("inside")).join(others, "shingle").where(apart & (F.col("a") != F.col("b")) & possible)
-    return met.groupBy("a", "b", "n", "m").agg(F.count("*").alias("shared")).where(_shares_enough()).select("a", "b")
+    # Each bucket they share gives a pair once, in either order.
+    met = met.groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).agg(
+        F.count("*").alias("shared"), F.min(F.least("n", "m")).alias("n"), F.max(F.greatest("n", "m")).alias("m")
+    )
+    return met.where(_shares_enough()).select("a", "b")
 
 
 def group_near_duplicates(docs: DataFrame) -> DataFrame:
