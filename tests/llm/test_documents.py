@@ -120,6 +120,12 @@ def test_languages_and_switches(spark):
     assert [s.lang for s in found[1].spans] == ["en", "de"] and found[1].spans[1].start == 100
 
 
+def test_languages_of_documents_not_learned_from(spark, data_dir):
+    known = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet").where("lang is not null").select("doc_id", "lang")
+    found = language.document_languages(spark, f"{data_dir}/sf0.01").where("held_out").join(known, "doc_id")
+    assert found.agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0] > 0.97
+
+
 def test_single_language_shortcut_equals_full_search():
     chance = np.random.default_rng(3)
     scores, text = chance.normal(0, 4, (400, 3)), np.repeat(np.arange(8), 50)
