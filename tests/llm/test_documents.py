@@ -35,25 +35,33 @@ def lower(text):
     return re.sub("[A-Z]", lambda m: m[0].lower(), text or "")
 
 
-def test_near_duplicates_equal_all_pairs(docs, texts):
+@pytest.mark.parametrize(("size", "percent"), [(4, 85), (5, 80)])
+def test_near_duplicates_equal_all_pairs(docs, texts, size, percent):
     sets = []
     for text in texts:
         words = re.findall(r"[^\x20\x09-\x0D]+", lower(text))
-        sets.append({tuple(words[i : i + 4]) for i in range(max(1, len(words) - 3))} if words else set())
+        sets.append({tuple(words[i : i + size]) for i in range(max(1, len(words) - size + 1))} if words else set())
     group = list(range(len(texts)))
     for a in range(len(texts)):
         for b in range(a):
-            if 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]) > 0:
+            if 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]) > 0:
                 low, high = sorted((group[a], group[b]))
                 group = [low if g == high else g for g in group]
-    found = {r.id: (r.n_shingles, r.component) for r in near_duplicates.group_near_duplicates(docs).collect()}
+    found = {r.id: (r.n_shingles, r.component) for r in near_duplicates.group_near_duplicates(docs, size, percent).collect()}
     assert found == {i: (len(s), g) for i, (s, g) in enumerate(zip(sets, group, strict=True))}
 
 
+def test_corpus_drops_copies_that_agree_to_80_percent(spark):
+    words = [f"w{i}" for i in range(49)]  # one new word changes 5 of 45 shingles: 40 of 50 agree, on 4 words 42 of 50
+    rows = [(1, " ".join(words)), (2, " ".join([*words[:20], "new", *words[21:]])), (3, "another text")]
+    kept = near_duplicates.keep_one_of_each(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert sorted(r.doc_id for r in kept.collect()) == [1, 3]
+
+
 def test_bitmap_never_rules_out_similar_sets(spark):
     one = {"n": 100, "m": 118, "bitmap": [0, 0, 0, 0], "bitmap_b": [2**17 - 1, 0, 0, 0]}
     frame = spark.createDataFrame([one, one | {"m": 117}], "n int, m int, bitmap array<long>, bitmap_b array<long>")
-    assert [r[0] for r in frame.select(near_duplicates._may_match()).collect()] == [False, True]
+    assert [r[0] for r in frame.select(near_duplicates._may_match(85)).collect()] == [False, True]
 
 
 def test_groups_meet_whichever_of_them_leads_a_bucket(spark):
@@ -62,7 +70,7 @@ def test_groups_meet_whichever_of_them_leads_a_bucket(spark):
     index = spark.createDataFrame([(a, 40, s) for a, s in rows], "a long, n int, shingle long")
     groups = [(a, low, low, 1, [0, 0, 0, 0]) for a, low in ((10, 10), (11, 10), (20, 20), (21, 20))]
     groups = spark.createDataFrame(groups, "a long, low long, high long, sets long, bitmap array<long>")
-    assert [tuple(sorted(r)) for r in near_duplicates._open_pairs(index, groups).collect()] == [(10, 20)]
+    assert [tuple(sorted(r)) for r in near_duplicates._open_pairs(index, groups, 85).collect()] == [(10, 20)]
 
 
 def test_components_of_a_chain_and_a_ring(spark):

@@ -28,13 +28,18 @@ from villus.session import staged
 
 WORDS = 4
 PERCENT = 85
+CORPUS_WORDS = 5  # a corpus drops copies that agree less closely than groups do
+CORPUS_PERCENT = 80
 SHARED = 3  # first shingles that a pair must share, for which as many more are indexed
 LEVEL_BITS = 20  # size of the table that tells common shingles from rare ones
 LOCALLY_COMMON = 3
 TEXTS_AT_ONCE = 2500
 BITMAP_LONGS = 4
 
-FACTORS = np.array([0xD6E8FEB86659FD93, 0xA0761D6478BD642F, 0xE7037ED1A0B428DB, 0x8EBC6AF09C88C6E3], np.uint64)
+# One for each word of a shingle.
+FACTORS = np.array(
+    [0xD6E8FEB86659FD93, 0xA0761D6478BD642F, 0xE7037ED1A0B428DB, 0x8EBC6AF09C88C6E3, 0x589965CC75374CC3], np.uint64
+)
 
 
 def _not_blank() -> np.ndarray:
@@ -43,7 +48,7 @@ def _not_blank() -> np.ndarray:
     return table
 
 
-def shingle_sets(column: pa.Array, size: int = WORDS) -> Iterator[np.ndarray]:
+def shingle_sets(column: pa.Array, size: int) -> Iterator[np.ndarray]:
     """Sorted distinct hashes of the runs of `size` words of each text; of all its words if there are fewer."""
     blank = _not_blank()
     for first, last, data, starts in texts.blocks(column):
@@ -62,21 +67,25 @@ def shingle_sets(column: pa.Array, size: int = WORDS) -> Iterator[np.ndarray]:
                 yield np.empty(0, np.uint64)
 
 
-def _common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _common(words: int):
     """Shingles that several of some thousand texts share, and how many do."""
-    for part in texts.gathered(batches, TEXTS_AT_ONCE):
-        sets = [values for batch in part for values in shingle_sets(batch.column("text"))]
-        values, counts = np.unique(np.concatenate([np.empty(0, np.uint64), *sets]), return_counts=True)
-        often = counts >= LOCALLY_COMMON
-        yield pa.record_batch({"shingle": values[often].view(np.int64), "n": counts[often]})
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in texts.gathered(batches, TEXTS_AT_ONCE):
+            sets = [values for batch in part for values in shingle_sets(batch.column("text"), words)]
+            values, counts = np.unique(np.concatenate([np.empty(0, np.uint64), *sets]), return_counts=True)
+            often = counts >= LOCALLY_COMMON
+            yield pa.record_batch({"shingle": values[often].view(np.int64), "n": counts[often]})
+
+    return run
 
 
-def common_levels(docs: DataFrame) -> np.ndarray:
+def common_levels(docs: DataFrame, words: int) -> np.ndarray:
     """A table of 2**20 levels that puts common shingles behind rare ones.
 
     It sets the order only: any order finds the same pairs, this one with less work.
     """
-    counts = docs.select("text").mapInArrow(_common, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
+    counts = docs.select("text").mapInArrow(_common(words), "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
     bucket = F.col("shingle").bitwiseAND(F.lit((1 << LEVEL_BITS) - 1)).cast("int").alias("bucket")
     levels = counts.groupBy(bucket).agg(F.ceil(F.log2(F.max("n"))).cast("int").alias("level")).toPandas()
     table = np.zeros(1 << LEVEL_BITS, np.uint8)
@@ -84,11 +93,11 @@ def common_levels(docs: DataFrame) -> np.ndarray:
     return table
 
 
-def _least_overlap(size: int) -> int:
-    return -(-PERCENT * size // 100)
+def _least_overlap(size: int, percent: int) -> int:
+    return -(-percent * size // 100)
 
 
-def _describe(levels):
+def _describe(levels, words: int, percent: int):
     """Size, signature, first shingles and bitmap of each text's set.
 
     A bit of the bitmap tells whether an odd number of shingles falls on it.
@@ -98,9 +107,9 @@ def _describe(levels):
         table = levels.value
         for batch in batches:
             sizes, sums, firsts, bitmaps = [], [], [], []
-            for values in shingle_sets(batch.column("text")):
+            for values in shingle_sets(batch.column("text"), words):
                 n = len(values)
-                length = min(n, n - _least_overlap(n) + SHARED)
+                length = min(n, n - _least_overlap(n, percent) + SHARED)
                 order = np.lexsort((values, table[(values & np.uint64((1 << LEVEL_BITS) - 1)).astype(np.int64)]))
                 sizes.append(n)
                 sums.append((np.sum(texts.mix(values)), np.bitwise_xor.reduce(texts.mix(values + np.uint64(1)), initial=np.uint64(0))))
@@ -122,38 +131,42 @@ def _describe(levels):
     return run
 
 
-def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        kept = []
-        for one, other in zip(shingle_sets(batch.column("text_a")), shingle_sets(batch.column("text_b")), strict=True):
-            shared = len(np.intersect1d(one, other, assume_unique=True))
-            kept.append(bool(shared) and 100 * shared >= PERCENT * (len(one) + len(other) - shared))
-        yield batch.select(["a", "b"]).filter(pa.array(kept, pa.bool_()))
+def _similar(words: int, percent: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            kept = []
+            for one, other in zip(*(shingle_sets(batch.column(f"text_{side}"), words) for side in "ab"), strict=True):
+                shared = len(np.intersect1d(one, other, assume_unique=True))
+                kept.append(bool(shared) and 100 * shared >= percent * (len(one) + len(other) - shared))
+            yield batch.select(["a", "b"]).filter(pa.array(kept, pa.bool_()))
+
+    return run
 
 
-def _verify(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+def _verify(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose whole texts are similar."""
     own = [docs.select(F.col("id").alias(side), F.col("text").alias(f"text_{side}")) for side in "ab"]
-    return pairs.join(own[0], "a").join(own[1], "b").select("a", "b", "text_a", "text_b").mapInArrow(_similar, "a long, b long")
+    pairs = pairs.join(own[0], "a").join(own[1], "b").select("a", "b", "text_a", "text_b")
+    return pairs.mapInArrow(_similar(words, percent), "a long, b long")
 
 
-def _may_match() -> Column:
+def _may_match(percent: int) -> Column:
     """Whether sets of n and m shingles with bitmap and bitmap_b can be similar.
 
     Each shingle that only one set has changes one bit, so the sets differ in as
     many shingles as the bitmaps in bits, at least.
     """
-    close = (F.col("n") * 100 >= F.col("m") * PERCENT) & (F.col("m") * 100 >= F.col("n") * PERCENT)
+    close = (F.col("n") * 100 >= F.col("m") * percent) & (F.col("m") * 100 >= F.col("n") * percent)
     bits = [F.bit_count(F.get("bitmap", F.lit(i)).bitwiseXOR(F.get("bitmap_b", F.lit(i)))) for i in range(BITMAP_LONGS)]
-    return close & (reduce(Column.__add__, bits) * (100 + PERCENT) <= (F.col("n") + F.col("m")) * (100 - PERCENT))
+    return close & (reduce(Column.__add__, bits) * (100 + percent) <= (F.col("n") + F.col("m")) * (100 - percent))
 
 
-def _shares_enough() -> Column:
+def _shares_enough(percent: int) -> Column:
     """Whether the first shingles that sets of n and m shingles share are as many as similar sets must."""
-    return F.col("shared") >= F.least(F.lit(SHARED), F.ceil(F.greatest("n", "m") * PERCENT / 100))
+    return F.col("shared") >= F.least(F.lit(SHARED), F.ceil(F.greatest("n", "m") * percent / 100))
 
 
-def _open_pairs(index: DataFrame, groups: DataFrame) -> DataFrame:
+def _open_pairs(index: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
     """Pairs of groups that share first shingles and do not wholly belong to one component.
 
     Each bucket of the index mostly holds one component; only the groups outside
@@ -168,26 +181,29 @@ def _open_pairs(index: DataFrame, groups: DataFrame) -> DataFrame:
     other_names = {"a": "b", "n": "m", "bitmap": "bitmap_b", "low": "low_b", "high": "high_b", "inside": "inside_b", "sets": "sets_b"}
     others = rows.select("shingle", *(F.col(name).alias(other) for name, other in other_names.items()))
     apart = (F.least("low", "low_b") != F.greatest("high", "high_b")) & (F.col("inside_b") | (F.col("a") < F.col("b")))
-    possible = _may_match() | (F.greatest("sets", "sets_b") > 1)  # the bitmap is that of a group's first set
+    possible = _may_match(percent) | (F.greatest("sets", "sets_b") > 1)  # the bitmap is that of a group's first set
     met = rows.where(~F.col("inside")).join(others, "shingle").where(apart & (F.col("a") != F.col("b")) & possible)
     # Each bucket they share gives a pair once, in either order.
     met = met.groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).agg(
         F.count("*").alias("shared"), F.min(F.least("n", "m")).alias("n"), F.max(F.greatest("n", "m")).alias("m")
     )
-    return met.where(_shares_enough()).select("a", "b")
+    return met.where(_shares_enough(percent)).select("a", "b")
 
 
-def group_near_duplicates(docs: DataFrame) -> DataFrame:
+def group_near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
     """One row per row of docs (columns id: long, and text): id, n_shingles and component.
 
+    Texts are similar if their sets of runs of `words` words (five at most) have
+    `percent` % of their union in common.
     The component is the smallest id that can be reached over links between
     similar texts.  Texts without words, null ones too, have no shingles and link
     with nothing.  Rows that share an id are one document; a row without an id
     links with nothing and has no component.
     """
     spark = texts.small_batches(docs).sparkSession
-    levels = spark.sparkContext.broadcast(common_levels(docs))
-    described = docs.select("id", "text").mapInArrow(_describe(levels), "id long, n int, sum long, xor long, first array<long>, bitmap array<long>")
+    levels = spark.sparkContext.broadcast(common_levels(docs, words))
+    columns = "id long, n int, sum long, xor long, first array<long>, bitmap array<long>"
+    described = docs.select("id", "text").mapInArrow(_describe(levels, words, percent), columns)
     described = staged(described, "shingle-sets")
 
     # Equal sets count once; then those with the same size and first shingles form a group.
@@ -205,9 +221,9 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
 
     stars = index.where("a <> pivot").groupBy(F.col("pivot").alias("a"), F.col("a").alias("b")).agg(F.count("*").alias("shared"))
     partners = leaders.select(F.col("a").alias("b"), F.col("n").alias("m"), F.col("bitmap").alias("bitmap_b"))
-    stars = stars.join(leaders, "a").join(partners, "b").where(_shares_enough() & _may_match()).select("a", "b")
+    stars = stars.join(leaders, "a").join(partners, "b").where(_shares_enough(percent) & _may_match(percent)).select("a", "b")
     tried = staged(stars.union(members.where("a <> node").select("a", "node")).distinct(), "first-pairs")
-    links = staged(_verify(tried, docs), "first-links")
+    links = staged(_verify(tried, docs, words, percent), "first-links")
     found = connected_components(links)
 
     placed = members.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
@@ -217,12 +233,12 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
         F.count("*").alias("sets"),
         F.min_by("bitmap", "node").alias("bitmap"),
     )
-    pairs = _open_pairs(index, groups).union(groups.where("low <> high").select("a", F.col("a").alias("b")))
+    pairs = _open_pairs(index, groups, percent).union(groups.where("low <> high").select("a", F.col("a").alias("b")))
     names = {"a": "b", "node": "node_b", "n": "m", "bitmap": "bitmap_b", "component": "component_b"}
     others = placed.select(*(F.col(name).alias(other) for name, other in names.items()))
-    pairs = pairs.join(placed, "a").join(others, "b").where((F.col("component") != F.col("component_b")) & _may_match())
+    pairs = pairs.join(placed, "a").join(others, "b").where((F.col("component") != F.col("component_b")) & _may_match(percent))
     pairs = pairs.select(F.least("node", "node_b").alias("a"), F.greatest("node", "node_b").alias("b")).distinct()
-    more = staged(_verify(pairs.join(tried, ["a", "b"], "left_anti"), docs), "other-links")
+    more = staged(_verify(pairs.join(tried, ["a", "b"], "left_anti"), docs, words, percent), "other-links")
     if not more.isEmpty():
         found = connected_components(found.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more))
 
@@ -242,6 +258,6 @@ def document_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near-duplicates, that with the smallest id; rows without an id stay."""
-    groups = group_near_duplicates(docs.select(F.col("doc_id").alias("id"), "text"))
+    groups = group_near_duplicates(docs.select(F.col("doc_id").alias("id"), "text"), CORPUS_WORDS, CORPUS_PERCENT)
     copies = groups.where("id <> component").select(F.col("id").alias("copy")).distinct()
     return docs.join(copies, docs["doc_id"] == copies["copy"], "left_anti").select(docs.columns)
