@@ -3,6 +3,7 @@
 import random
 import re
 from collections import Counter, defaultdict
+from itertools import product
 from math import log1p
 
 import numpy as np
@@ -142,6 +143,16 @@ def test_single_language_shortcut_equals_full_search():
     assert value(language._paths(scores, text, 9.0)) == pytest.approx(value(wanted))
 
 
+def test_shortcut_sees_switches_between_two_other_languages():
+    pair = np.array([[10.0, -10.0, 2.0], [-10.0, 10.0, 2.0]])
+    assert language._paths(pair, np.zeros(2, int), 15.0).tolist() == [0, 1]
+    scores, text = np.random.default_rng(4).normal(0, 6, (6000, 3)), np.repeat(np.arange(2000), 3)
+    value = lambda own, path: own[np.arange(3), path].sum() - 15 * (np.diff(path) != 0).sum()
+    found = language._paths(scores, text, 15.0).reshape(-1, 3)
+    for own, path in zip(scores.reshape(-1, 3, 3), found, strict=True):
+        assert value(own, path) == pytest.approx(max(value(own, np.array(p)) for p in product(range(3), repeat=3)))
+
+
 def test_shards_are_even_and_slots_have_no_gaps(spark, data_dir):
     docs = spark.read.parquet(f"{data_dir}/odd/documents.parquet")
     table = sharding.assign_shards(docs.withColumn("slot", F.lit("x")), 7).drop("text").toPandas()

@@ -131,20 +131,28 @@ def best_path(scores: np.ndarray, penalty: float) -> np.ndarray:
 def _paths(scores: np.ndarray, text: np.ndarray, penalty: float) -> np.ndarray:
     """best_path for each text.
 
-    Where no stretch of a text gains more than one penalty from any other
-    language, its best single language is the best path, and the search is spared.
+    The search is spared where a text's best single language must be the best
+    path.  A path that also uses that language pays a penalty for each stretch in
+    another one, at least; a path that never does pays for all stretches but one.
+    So no stretch may gain more than one penalty, nor may the best first and the
+    best last stretch together.
     """
     firsts = np.flatnonzero(np.concatenate([[True], text[1:] != text[:-1]]))
     lengths = np.diff(np.concatenate([firsts, [len(text)]]))
     main = np.add.reduceat(scores, firsts).argmax(axis=1)
     path = np.repeat(main, lengths)
     mixed = np.zeros(len(firsts), bool)
+    opening, closing = np.full((2, len(firsts)), -np.inf)
     for lang in range(scores.shape[1]):
         gain = scores[:, lang] - scores[np.arange(len(path)), path]
         total = np.cumsum(gain)
         apart = np.repeat(np.arange(len(firsts)), lengths) * (np.ptp(total) + np.abs(gain).max() + 1)
         rise = total - apart - np.minimum.accumulate(total - gain - apart)
         mixed |= np.maximum.reduceat(rise, firsts) > penalty
+        before = total - gain
+        opening = np.maximum(opening, np.maximum.reduceat(total, firsts) - before[firsts])
+        closing = np.maximum(closing, total[firsts + lengths - 1] - np.minimum.reduceat(before, firsts))
+    mixed |= opening + closing > penalty
     for i in np.flatnonzero(mixed):
         own = slice(firsts[i], firsts[i] + lengths[i])
         path[own] = best_path(scores[own], penalty)
