@@ -183,3 +183,11 @@ def test_urls_follow_the_longest_rule(spark):
     assert [r.rule for r in found] == ["example.org/en/1", "example.org/es/", "com/fr/", "com/de/", None, None, None, None, None, None]
     assert [r.verdict for r in found[:4]] == ["block", "block", "allow", "block"] and found[0].host == "a.example.org"
     assert (found[7].host, found[7].path, found[7].verdict) == ("", "", "block")
+
+
+def test_urls_that_differ_in_their_query_only_are_told_apart(spark):
+    pages = [f"http://{site}.{end}" for i in range(60) for site, end in ((f"s{i:b}", f"org/?view=article{i}"), (f"s{i:b}.spam", f"net/?buy=cheap{i}"))]
+    pages += ["http://a.net/p?view=article", "http://a.net/p?buy=cheap", "http://a.net/p#buy=cheap"]
+    found = urls.judge_urls(spark.createDataFrame([(u,) for u in pages], "url string")).where("host = 'a.net'").collect()
+    assert {r.url[14:]: r.verdict for r in found} == {"?view=article": "allow", "?buy=cheap": "block", "#buy=cheap": "block"}
+    assert {r.path for r in found} == {"/p"}

@@ -44,6 +44,11 @@ def path(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, r"(?s)^.*?://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
+def address(url: Column) -> Column:
+    """All that follows the first ://, query and fragment too, with A-Z in lower case in the host."""
+    return F.concat(host(url), F.coalesce(F.regexp_extract(url, r"(?s)^.*?://[^/?#]*(.*)", 1), F.lit("")))
+
+
 def judge_by_rules(rules: Sequence[tuple[str, str, str]]) -> Column:
     """Struct of the longest rule that fits the columns host and path, and its verdict; null if none does."""
     cases = None
@@ -127,14 +132,15 @@ def score_urls(labelled: DataFrame) -> tuple[DataFrame, float]:
 def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str, str]] = RULES) -> DataFrame:
     """Add host, path, rule, verdict and score to pages (column url, and any others).
 
-    The verdict is that of the longest fitting rule, else of the models.  Null
-    URLs and those without :// have empty host and path and are blocked.
+    The verdict is that of the longest fitting rule, else of the models, which
+    read the query and fragment too.  Null URLs and those without :// have empty
+    host and path and are blocked.
     Digits are alike to the models.  Columns named like the new ones are replaced.
     """
     kept = pages.drop("host", "path", "rule", "verdict", "score")
     parsed = kept.select("*", host(F.col("url")).alias("host"), path(F.col("url")).alias("path"))
     parsed = parsed.select("*", judge_by_rules(rules).alias("__ruled"))
-    string = F.regexp_replace(F.concat("host", "path"), "[0-9]", "0")
+    string = F.regexp_replace(address(F.col("url")), "[0-9]", "0")
     parsed = parsed.withColumn("__string", string)
     spam = F.col("host").rlike("|".join(SPAM_WORDS))
     accept = F.when(spam, False).otherwise(F.col("__ruled.verdict") == "allow")
