@@ -3,13 +3,14 @@
 Beside strings that keep to a fixed pattern, a window slides over every long
 run of token characters.  Where the characters within it are as mixed as in a
 random string of their class, the stretch is marked, unless it is on the
-allow-list.
+allow-list.  A placeholder word clears its own piece between separators only.
 """
 
 from __future__ import annotations
 
 import math
 import re
+from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -38,13 +39,16 @@ CLASSES = (
     (re.compile(r"[A-Za-z0-9]+"), 3.7),
     (re.compile(r"[A-Za-z0-9+/_=-]+"), 3.9),
 )
-# Strings that look random and are none: UUIDs, alphabets and counting, placeholders, paths and joined words.
+# Strings that look random and are none: UUIDs, paths and joined words.
 ALLOWED = (
     r"[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}",
-    r"(?i).*(abcdefgh|01234567|12345678|example|placeholder|xxxx).*",
     r"[/_=-]*([A-Za-z]+|[0-9]+)([/_=-]+([A-Za-z]+|[0-9]+))*[/_=-]*",
 )
 
+# Alphabets, counting and placeholders, in lower case: what is joined to them without a separator is no secret.
+PLACEHOLDERS = ("abcdefgh", "01234567", "12345678", "example", "placeholder", "xxxx")
+PIECE = re.compile(r"[^/_=-]+")
+
 SPANS = "spans array<struct<kind:string,start:int,end:int,base:boolean>>"
 
 
@@ -81,24 +85,48 @@ def random_stretches(text: str, least: float, window: int = WINDOW) -> list[tupl
     return found
 
 
-def random_spans(text: str, allowed: tuple[re.Pattern, ...]) -> list[tuple[int, int]]:
-    """Random stretches of every candidate string that is not on the allow-list."""
+def without_placeholders(string: str, placeholders: tuple[str, ...]) -> list[tuple[int, str]]:
+    """What is left of a string, and where, between the pieces that hold a placeholder; all of it if none does."""
+    lower = string.lower()
+    if not any(word in lower for word in placeholders):
+        return [(0, string)]
+    left = []
+    for held, group in groupby(PIECE.finditer(lower), lambda piece: any(word in piece[0] for word in placeholders)):
+        if not held:
+            pieces = list(group)
+            left.append((pieces[0].start(), string[pieces[0].start() : pieces[-1].end()]))
+    return left
+
+
+def random_spans(
+    text: str, allowed: tuple[re.Pattern, ...], placeholders: tuple[str, ...] = PLACEHOLDERS
+) -> list[tuple[int, int]]:
+    """Random stretches of every candidate string that is not on the allow-list, outside of placeholders."""
     found = []
     for match in CANDIDATE.finditer(text):
-        least = next(bits for pattern, bits in CLASSES if pattern.fullmatch(match[0]))
-        if least is not None and not any(a.fullmatch(match[0]) for a in allowed):
-            found += [(match.start() + start, match.start() + end) for start, end in random_stretches(match[0], least)]
+        if any(a.fullmatch(match[0]) for a in allowed):
+            continue
+        for offset, string in without_placeholders(match[0], placeholders):
+            if len(string) < WINDOW or any(a.fullmatch(string) for a in allowed):
+                continue
+            least = next(bits for pattern, bits in CLASSES if pattern.fullmatch(string))
+            if least is not None:
+                base = match.start() + offset
+                found += [(base + start, base + end) for start, end in random_stretches(string, least)]
     return found
 
 
-def find_secrets(docs: DataFrame, allowed: tuple[str, ...] = ALLOWED) -> DataFrame:
+def find_secrets(
+    docs: DataFrame, allowed: tuple[str, ...] = ALLOWED, placeholders: tuple[str, ...] = PLACEHOLDERS
+) -> DataFrame:
     """Add spans: array<struct<kind, start, end, base>> to the column text and the others of docs.
 
     Offsets are code points, `end` exclusive; spans are in order of start, then
     kind.  `base` marks those that keep to a fixed pattern; the others have kind
     `entropy` and touch none of them.  `allowed` are patterns of whole strings
-    that are no secrets; they do not apply to fixed patterns.  Null and empty
-    texts have no spans.  Rows stay as they are; a column spans is replaced.
+    that are no secrets, `placeholders` lower-case words that clear the piece
+    they stand in; neither applies to fixed patterns.  Null and empty texts have
+    no spans.  Rows stay as they are; a column spans is replaced.
     """
 
     def find(column: pa.Array) -> list[pa.Array]:
@@ -107,7 +135,7 @@ def find_secrets(docs: DataFrame, allowed: tuple[str, ...] = ALLOWED) -> DataFra
         for row, text in marks.chosen_texts(column, WORTH_READING):
             fixed = fixed_spans(text)
             taken = [(start, end) for start, _, end in fixed]
-            every = fixed + [(start, 3, end) for start, end in marks.apart(random_spans(text, listed), taken)]
+            every = fixed + [(start, 3, end) for start, end in marks.apart(random_spans(text, listed, placeholders), taken)]
             found[row] = [
                 {"kind": (*KINDS, "entropy")[kind], "start": start, "end": end, "base": kind < 3}
                 for start, kind, end in sorted(every)
