@@ -10,6 +10,7 @@ than their telling words.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -25,7 +26,8 @@ PREFIX_BYTES = (4, 5, 6)
 TRAINING_DOCUMENTS = 20_000
 MIN_EVIDENCE = 20.0  # log-likelihood ratio of a feature, about one chance in 100,000
 MIN_TOXIC_SHARE = 0.9
-WINDOW = 16  # tokens of a training sequence
+WINDOW = 16  # tokens that the chain learns from around each telling word
+LONGEST = 1000  # tokens of a training sequence
 TOXIC_FROM = 0.3
 
 RESULT = "toxic_spans array<struct<start:int,end:int,probability:double>>, score double"
@@ -90,8 +92,27 @@ def _places(data: np.ndarray, found: texts.Words, features: np.ndarray) -> tuple
     return at, np.where(features[index] == np.stack([h[at] for h in own], axis=1), index, -1)
 
 
+def _stretches(at: np.ndarray, text: np.ndarray, rows: int) -> tuple[np.ndarray, np.ndarray]:
+    """First and last word (exclusive) of the training sequences of a block.
+
+    They are windows around the telling words `at`, joined where they overlap,
+    and the first words of texts that have none.
+    """
+    edges = np.searchsorted(text, np.arange(rows + 1))
+    plain = np.setdiff1d(text, text[at])  # texts with words, none of them telling
+    centres = np.sort(np.concatenate([at, edges[plain]]))
+    own = text[centres]
+    first = np.maximum(edges[own], centres - WINDOW // 2)
+    last = np.minimum(edges[own + 1], first + WINDOW)
+    new = np.flatnonzero(np.concatenate([[True], first[1:] >= last[:-1]]))
+    return first[new], last[np.append(new[1:], len(last)) - 1]
+
+
 def _windows(features: np.ndarray):
-    """Training sequences around telling words: the features and the label of every token."""
+    """Training sequences around all telling words: the features of every token, and the label of the text.
+
+    A sequence that grows longer than LONGEST goes on in another one.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -101,17 +122,12 @@ def _windows(features: np.ndarray):
                 if not len(found.start):
                     continue
                 at, index = _places(data, found, features)
-                tokens = np.full((len(found.start) + WINDOW, index.shape[1]), -1, np.int32)
+                tokens = np.full((len(found.start), index.shape[1]), -1, np.int32)
                 tokens[at] = index
-                begins = np.searchsorted(found.text, np.arange(last - first))  # each text gives its first telling words
-                near = np.searchsorted(at, begins)
-                for i in range(last - first):
-                    here = at[near[i]] if near[i] < len(at) and found.text[at[near[i]]] == i else begins[i]
-                    start = max(begins[i], here - WINDOW // 2)
-                    window = tokens[start : start + WINDOW].copy()
-                    window[np.append(found.text, np.full(WINDOW, -1))[start : start + WINDOW] != i] = -1
-                    toxic.append(labels[first + i])
-                    windows.append(window.ravel())
+                for begin, end in zip(*_stretches(at, found.text, last - first), strict=True):
+                    for start in range(begin, end, LONGEST):
+                        toxic.append(labels[first + found.text[begin]])
+                        windows.append(tokens[start : min(end, start + LONGEST)].ravel())
             yield pa.record_batch(
                 {"toxic": pa.array(toxic, pa.int32()), "tokens": pa.array(windows, pa.list_(pa.int32()))}
             )
@@ -119,49 +135,62 @@ def _windows(features: np.ndarray):
     return run
 
 
-def _fit_chain(tokens: np.ndarray, toxic: np.ndarray, count: int, rounds: int = 300, rate: float = 0.1) -> ToxicityModel:
+def _fit_chain(windows: list[np.ndarray], toxic: np.ndarray, count: int, rounds: int = 300, rate: float = 0.1) -> ToxicityModel:
     """Maximise the chain's regularised likelihood of the token labels (Adam).
 
-    Equal sequences, most of which have no telling word, are taken once and weighted.
+    `windows` are sequences of any length (tokens x kinds of features).  Equal
+    ones, most of which have no telling word, are taken once and weighted.
     """
-    size, length, kinds = tokens.shape
-    rows, often = np.unique(np.column_stack([tokens.reshape(size, -1), toxic]), axis=0, return_counts=True)
-    tokens, toxic, often = rows[:, :-1].reshape(len(rows), length, kinds), rows[:, -1], often[:, None].astype(float)
-    labels = ((tokens >= 0).any(axis=2) & (toxic[:, None] == 1)).astype(int)
+    size, kinds = len(windows), windows[0].shape[1]
+    times = Counter((window.astype(np.int32).tobytes(), int(label)) for window, label in zip(windows, toxic, strict=True))
+    rows = sorted(times, key=lambda row: (-len(row[0]), row))
+    lengths = np.array([len(row[0]) // (4 * kinds) for row in rows])
+    # All first tokens come first, then all second ones; longer sequences precede shorter ones.
+    sequence = np.repeat(np.arange(len(rows)), lengths)
+    step = np.arange(len(sequence)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+    order = np.lexsort((sequence, step))
+    tokens = np.frombuffer(b"".join(row[0] for row in rows), np.int32).reshape(-1, kinds)[order]
+    often = np.array([times[row] for row in rows], float)[sequence[order]]
+    alive = np.bincount(step)  # sequences that reach each step
+    edges = np.concatenate([[0], np.cumsum(alive)])
+    later = slice(alive[0], None)
+    before = np.arange(alive[0], len(tokens)) - np.repeat(alive[:-1], alive[1:])  # the token before each later one
+    labels = ((tokens >= 0).any(axis=1) & (np.array([row[1] for row in rows])[sequence[order]] == 1)).astype(int)
     slots = np.where(tokens < 0, count, tokens).ravel()
-    by_feature = lambda amounts: np.bincount(slots, np.repeat((amounts * often).ravel(), kinds), count + 1)[:count]
+    by_feature = lambda amounts: np.bincount(slots, np.repeat(amounts * often, kinds), count + 1)[:count]
     # Parameters: one weight per feature, an unused one for "none", bias, moves.
     values, mean, square = np.zeros(count + 6), np.zeros(count + 6), np.zeros(count + 6)
     observed = np.zeros(count + 6)
     observed[:count] = by_feature(labels)
     observed[count + 1] = (labels * often).sum()
-    moved = labels[:, :-1] * 2 + labels[:, 1:]
-    observed[count + 2 :] = np.bincount(moved.ravel(), np.repeat(often.ravel(), length - 1), 4)
-    for step in range(1, rounds + 1):
+    observed[count + 2 :] = np.bincount(labels[before] * 2 + labels[later], often[later], 4)
+    for turn in range(1, rounds + 1):
         weights = np.append(values[:count], 0.0)
-        scores = weights[tokens].sum(axis=2) + values[count + 1]
+        scores = weights[tokens].sum(axis=1) + values[count + 1]
         moves = np.exp(values[count + 2 :].reshape(2, 2))
-        states = np.stack([np.ones_like(scores), np.exp(np.clip(scores, -30, 30))], axis=2)
+        states = np.stack([np.ones_like(scores), np.exp(np.clip(scores, -30, 30))], axis=1)
         forward, backward = states.copy(), np.ones_like(states)
-        forward[:, 0] /= forward[:, 0].sum(axis=1, keepdims=True)
-        for t in range(1, length):
-            forward[:, t] *= forward[:, t - 1] @ moves
-            forward[:, t] /= forward[:, t].sum(axis=1, keepdims=True)
-        for t in range(length - 2, -1, -1):
-            backward[:, t] = (states[:, t + 1] * backward[:, t + 1]) @ moves.T
-            backward[:, t] /= backward[:, t].sum(axis=1, keepdims=True)
+        forward[: alive[0]] /= forward[: alive[0]].sum(axis=1, keepdims=True)
+        for t in range(1, len(alive)):
+            now = slice(edges[t], edges[t + 1])
+            forward[now] *= forward[edges[t - 1] : edges[t - 1] + alive[t]] @ moves
+            forward[now] /= forward[now].sum(axis=1, keepdims=True)
+        for t in range(len(alive) - 1, 0, -1):
+            now = slice(edges[t], edges[t + 1])
+            behind = (states[now] * backward[now]) @ moves.T
+            backward[edges[t - 1] : edges[t - 1] + alive[t]] = behind / behind.sum(axis=1, keepdims=True)
         single = forward * backward
-        single /= single.sum(axis=2, keepdims=True)
-        pair = forward[:, :-1, :, None] * moves * (states * backward)[:, 1:, None, :]
-        pair /= pair.sum(axis=(2, 3), keepdims=True)
+        single /= single.sum(axis=1, keepdims=True)
+        pair = forward[before][:, :, None] * moves * (states * backward)[later][:, None, :]
+        pair /= pair.sum(axis=(1, 2), keepdims=True)
         expected = np.zeros(count + 6)
-        expected[:count] = by_feature(single[:, :, 1])
-        expected[count + 1] = (single[:, :, 1] * often).sum()
-        expected[count + 2 :] = (pair * often[:, :, None, None]).sum(axis=(0, 1)).ravel()
+        expected[:count] = by_feature(single[:, 1])
+        expected[count + 1] = (single[:, 1] * often).sum()
+        expected[count + 2 :] = (pair * often[later, None, None]).sum(axis=0).ravel()
         slope = (observed - expected - 0.1 * values) / size
         slope[count] = 0
         mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope**2
-        values += rate * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
+        values += rate * (mean / (1 - 0.9**turn)) / (np.sqrt(square / (1 - 0.99**turn)) + 1e-8)
     return ToxicityModel(np.empty(0, np.uint64), values[:count], values[count + 1], values[count + 2 :].reshape(2, 2))
 
 
@@ -179,8 +208,8 @@ def fit(docs: DataFrame, labels: DataFrame, documents: int = TRAINING_DOCUMENTS)
     if not len(features):
         return ToxicityModel(features, np.empty(0), -10.0, np.zeros((2, 2)))
     sample = rows.mapInArrow(_windows(features), "toxic int, tokens array<int>").toPandas()
-    tokens = np.stack(sample["tokens"].to_list()).reshape(len(sample), WINDOW, -1)
-    model = _fit_chain(tokens, sample["toxic"].to_numpy(), len(features))
+    windows = [np.array(tokens, np.int32).reshape(-1, 1 + len(PREFIX_BYTES)) for tokens in sample["tokens"]]
+    model = _fit_chain(windows, sample["toxic"].to_numpy(), len(features))
     model.features = features
     return model
 
