@@ -52,17 +52,20 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def staged(frame: DataFrame, name: str) -> DataFrame:
+def staged(frame: DataFrame, name: str, *split_by: str) -> DataFrame:
     """Write a frame once into the shared checkpoint folder and read it back.
 
+    Rows go to one folder per value of the columns `split_by`, so that a filter
+    on them reads only its own rows.
+
     The copy cuts lineage like a checkpoint, survives lost executors and is
     columnar, so later steps read only the columns they need.  The folder is
     made by this call and goes when the application ends.
     """
     spark = frame.sparkSession
     folder = f"{require_checkpoint_dir(spark)}/{name}-{uuid.uuid4().hex}"
-    frame.write.parquet(folder)
+    frame.write.partitionBy(*split_by).parquet(folder)
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(folder)
     path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(path)
-    return spark.read.schema(frame.schema).parquet(folder)
+    return spark.read.schema(frame.schema).parquet(folder).select(frame.columns)
