@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from typing import NamedTuple
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -128,35 +129,49 @@ def _pieces(tokenizer: str, limit: int):
     return run
 
 
-def pack_documents(docs: DataFrame, tokenizer: str, limit: int = SEQUENCE_TOKENS) -> DataFrame:
-    """Place every document of docs (columns id: long, and text) in sequences of at most `limit` tokens.
+def token_pieces(docs: DataFrame, tokenizer: str, limit: int = SEQUENCE_TOKENS) -> DataFrame:
+    """The token ids of docs (columns id: long, and text), each with an id 0 behind them, cut every `limit` tokens.
+
+    A null or empty text is that 0 alone.  One row per piece: id, piece (from 0),
+    start (tokens of the document before it), length and ids, and for placing
+    it the task that made it and its number among those of one length there.
+    """
+    return texts.small_batches(docs).select("id", "text").mapInArrow(_pieces(tokenizer, limit), PIECES)
+
 
-    A document is its token ids and an id 0 behind them; a null or empty text is
-    that 0 alone.  Longer ones are cut every `limit` tokens.  One row per piece:
-    id, piece (from 0), start (tokens of the document before it), length, ids,
-    sequence and offset (where it starts in the sequence).  Rows that share an
-    id, or have none, are packed each on its own.  Other columns are ignored.
+def place_pieces(pieces: DataFrame, limit: int = SEQUENCE_TOKENS) -> DataFrame:
+    """Give each piece its sequence and offset there, in place of part and number.
 
-    The driver holds one number per length and the plan, a few combinations per
-    length, however many documents there are.
+    `pieces` has their columns length, part and number, and any others, and must
+    keep its rows when it is read again (a written table).  The driver holds one
+    number per length and the plan, a few combinations per length, however many
+    documents there are.
     """
-    spark = texts.small_batches(docs).sparkSession
-    pieces = staged(docs.select("id", "text").mapInArrow(_pieces(tokenizer, limit), PIECES), "token-pieces")
     sizes = pieces.groupBy("part", "length").agg(F.count("*").alias("pieces"))
     counts = {r.length: r.pieces for r in sizes.groupBy("length").agg(F.sum("pieces").alias("pieces")).collect()}
-    plan = spark.createDataFrame(places(plan_sequences(counts, limit)), PLACES)
+    plan = pieces.sparkSession.createDataFrame(places(plan_sequences(counts, limit)), PLACES)
 
     earlier = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     before = sizes.select("part", "length", F.coalesce(F.sum("pieces").over(earlier), F.lit(0)).alias("before"))
     numbered = pieces.join(before, ["part", "length"]).withColumn("rank", F.col("before") + F.col("number"))
     found = numbered.join(F.broadcast(plan), "length").where("rank between first and last")
     return found.select(
-        "id", "piece", "start", "length", "ids",
+        *(c for c in pieces.columns if c not in ("part", "number")),
         F.expr("sequence + (rank - first) div uses").alias("sequence"),
         F.expr("begin + (rank - first) % uses * length").alias("offset"),
     )
 
 
+def pack_documents(docs: DataFrame, tokenizer: str, limit: int = SEQUENCE_TOKENS) -> DataFrame:
+    """Place every document of docs (columns id: long, and text) in sequences of at most `limit` tokens.
+
+    The columns are those of :func:`token_pieces`, with sequence and offset.  Rows
+    that share an id, or have none, are packed each on its own; other columns of
+    docs are ignored.
+    """
+    return place_pieces(staged(token_pieces(docs, tokenizer, limit), "token-pieces"), limit)
+
+
 def sequences(packed: DataFrame) -> DataFrame:
     """The token ids of each sequence, one row per sequence: sequence and ids."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "ids")))
@@ -164,23 +179,25 @@ def sequences(packed: DataFrame) -> DataFrame:
 
 
 def _checksums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    from zlib import crc32
-
+    """A checksum in place of the ids."""
     for batch in batches:
         ids = batch.column("ids")
         values, offsets = ids.values.to_numpy().astype("<u4"), ids.offsets.to_numpy()
         sums = [crc32(values[a:b]) for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
-        kept = batch.drop_columns(["ids"])
-        yield kept.append_column("ids_crc32", pa.array(sums, pa.int64()))
+        yield batch.drop_columns(["ids"]).append_column("ids_crc32", pa.array(sums, pa.int64()))
 
 
 def document_sequences(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """Sequence and offset of every document's tokens, with a checksum of the ids of each piece."""
     docs = spark.read.parquet(f"{folder}/documents.parquet").select(F.col("doc_id").alias("id"), "text")
-    packed = pack_documents(docs, tokens.tokenizer_file("word_bpe_49k.json", tokenizers))
-    packed = packed.select("id", "piece", "start", F.col("length").cast("long"), "sequence", "offset", "ids")
-    columns = "doc_id long, piece int, start long, length long, sequence_id long, offset long, ids_crc32 long"
-    named = packed.withColumnsRenamed({"id": "doc_id", "sequence": "sequence_id"})
-    return named.mapInArrow(_checksums, columns).select(
-        "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"
+    pieces = token_pieces(docs, tokens.tokenizer_file("word_bpe_49k.json", tokenizers))
+    columns = f"{PIECES.replace('ids array<int>, ', '')}, ids_crc32 long"
+    return place_pieces(staged(pieces.mapInArrow(_checksums, columns), "token-pieces")).select(
+        F.col("id").alias("doc_id"),
+        "piece",
+        "start",
+        F.col("length").cast("long"),
+        "ids_crc32",
+        F.col("sequence").alias("sequence_id"),
+        F.col("offset").cast("long"),
     )
