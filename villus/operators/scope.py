@@ -23,21 +23,20 @@ def project_list(project_ids: Sequence[str] | str) -> list[str]:
     return ids
 
 
-def filter_projects(kits: DataFrame, project_ids: Sequence[str]) -> DataFrame:
-    """Kits whose ``ProjectID`` is listed (exact match; null never matches).
-
-    The ``IN`` list is a handful of literals, so it is pushed into the scan.
-    """
+def filter_projects(kits: DataFrame, project_ids: Sequence[str] | None) -> DataFrame:
+    """Kits whose ``ProjectID`` is listed (exact match; null never matches), or of every project for None."""
+    if project_ids is None:
+        return kits.where(F.col("ProjectID").isNotNull())
     return kits.where(F.col("ProjectID").isin(project_list(project_ids)))
 
 
-def scope_animals(animals: DataFrame, kits: DataFrame, project_ids: Sequence[str]) -> DataFrame:
+def scope_animals(animals: DataFrame, kits: DataFrame, project_ids: Sequence[str] | None) -> DataFrame:
     """Animals whose kit belongs to a listed project; each animal once."""
     kit_ids = filter_projects(kits, project_ids).select("KitID")
     return animals.join(kit_ids, "KitID", "left_semi").select(*animals.columns)
 
 
-def distinct_animal_ids(animals: DataFrame, kits: DataFrame, project_ids: Sequence[str]) -> DataFrame:
+def distinct_animal_ids(animals: DataFrame, kits: DataFrame, project_ids: Sequence[str] | None) -> DataFrame:
     """Distinct ``AnimalID`` values of scoped animals; null is kept as a value."""
     return scope_animals(animals, kits, project_ids).select("AnimalID").distinct()
 

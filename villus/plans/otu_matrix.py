@@ -25,10 +25,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from villus.functions.columns import q
-from villus.functions.ids import FARM_LAYOUT, PET_LAYOUT, IdLayout, is_whole_sample_id
+from villus.functions.ids import FARM_LAYOUT, PET_LAYOUT, IdLayout, is_whole_sample_id, strip_trailing_chars
 from villus.operators.joins import join_known_otus, join_matrix_taxonomy
 from villus.operators.reshape import cells_to_map, mean_cells
-from villus.operators.scope import distinct_animal_ids, scope_counts
+from villus.operators.scope import distinct_animal_ids, scope_animals, scope_counts
 from villus.sources import extracts
 from villus.sources.lab_tables import LabTables
 
@@ -36,7 +36,7 @@ FARM_PROJECTS = ("PRJ0000001",)
 PET_PROJECTS = ("PRJ0000002",)
 
 
-def scoped_animal_ids(tables: LabTables, layout: IdLayout, project_ids: Sequence[str]) -> DataFrame:
+def scoped_animal_ids(tables: LabTables, layout: IdLayout, project_ids: Sequence[str] | None) -> DataFrame:
     """Distinct animal IDs of the study's animals, farm or pet, per ``layout``."""
     if layout is PET_LAYOUT:
         return distinct_animal_ids(tables.scan("animals_pets"), tables.scan("kits_pets"), project_ids)
@@ -97,7 +97,11 @@ def otu_matrix(
     ``taxonomy_source`` decides which OTUs are known; ``taxonomy`` (one row
     per OTU) supplies the ranks.
     """
-    cells = otu_long(counts, taxonomy_source, animal_ids, layout)
+    return annotated_matrix(otu_long(counts, taxonomy_source, animal_ids, layout), taxonomy)
+
+
+def annotated_matrix(cells: DataFrame, taxonomy: DataFrame) -> DataFrame:
+    """The matrix of long-form ``cells``, 0.0 where one is missing, with the seven ranks."""
     return otu_mean_matrix(cells, 0.0, lambda rows: join_matrix_taxonomy(rows, taxonomy))
 
 
@@ -130,18 +134,31 @@ def pets_otu_matrix(
     return _otu_matrix_job(spark, folder, project_ids, PET_LAYOUT)
 
 
-def _otu_long_job(spark: SparkSession, folder: str, project_ids: Sequence[str], layout: IdLayout) -> DataFrame:
+def pets_otu_matrix_strict(spark: SparkSession, folder: str, project_ids: Sequence[str] = PET_PROJECTS) -> DataFrame:
+    """The pet matrix without samples that a pet brings from a sampling for another study.
+
+    A label's own sampling is its ID without every trailing F.  All count rows of
+    a label share it, so whole cells are kept or dropped.
+    """
+    t = LabTables(spark, folder)
+    own = scope_animals(t.scan("animals_pets"), t.scan("kits_pets"), project_ids).select("AnimalSampleID")
+    cells = pets_otu_long(spark, folder, project_ids)
+    kept = cells.join(own, strip_trailing_chars(cells["SampleID"]) == own["AnimalSampleID"], "left_semi")
+    return annotated_matrix(kept, t.scan("taxonomy"))
+
+
+def _otu_long_job(spark: SparkSession, folder: str, project_ids: Sequence[str] | None, layout: IdLayout) -> DataFrame:
     t = LabTables(spark, folder)
     ids = scoped_animal_ids(t, layout, project_ids)
     return otu_long(t.counts(), t.source("taxonomy").select(F.col("otu").alias("OTU")), ids, layout)
 
 
-def prod_otu_long(spark: SparkSession, folder: str, project_ids: Sequence[str] = FARM_PROJECTS) -> DataFrame:
+def prod_otu_long(spark: SparkSession, folder: str, project_ids: Sequence[str] | None = FARM_PROJECTS) -> DataFrame:
     """The farm matrix cells in long form: ``OTU``, ``SampleID``, ``Value``."""
     return _otu_long_job(spark, folder, project_ids, FARM_LAYOUT)
 
 
-def pets_otu_long(spark: SparkSession, folder: str, project_ids: Sequence[str] = PET_PROJECTS) -> DataFrame:
+def pets_otu_long(spark: SparkSession, folder: str, project_ids: Sequence[str] | None = PET_PROJECTS) -> DataFrame:
     """The pet matrix cells in long form: ``OTU``, ``SampleID``, ``Value``."""
     return _otu_long_job(spark, folder, project_ids, PET_LAYOUT)
 
@@ -161,8 +178,9 @@ def matrix_with_taxonomy(
     project_ids: Sequence[str] = FARM_PROJECTS,
 ) -> DataFrame:
     """The unfilled farm matrix with the seven taxonomy ranks appended."""
-    matrix = pivot_otu_mean(spark, folder, project_ids)
-    return join_matrix_taxonomy(matrix, LabTables(spark, folder).scan("taxonomy"))
+    taxonomy = LabTables(spark, folder).scan("taxonomy")
+    cells = prod_otu_long(spark, folder, project_ids)
+    return otu_mean_matrix(cells, attach=lambda rows: join_matrix_taxonomy(rows, taxonomy))
 
 
 def filled_matrix(

@@ -36,6 +36,7 @@ from villus.operators.joins import join_animal_kits, join_project_metadata
 from villus.operators.reshape import filled_label_map, merge_into
 from villus.operators.scope import distinct_animal_ids, scope_animals, scope_by_animal
 from villus.schemas import PETS_SAMPLE_TABLE_COLUMNS, PROD_SAMPLE_TABLE_COLUMNS
+from villus.session import staged
 from villus.sources import extracts
 from villus.sources.lab_tables import LabTables
 
@@ -48,14 +49,29 @@ GENE_ATTRIBUTES = ("PlateCode", "AnimalID", "SampleLocation")
 
 @dataclass(frozen=True)
 class AssayPivot:
-    """One row per assay sample with its attributes and a label map, plus the empty map.
+    """One row per assay sample with its attributes and its cells.
 
-    ``empty`` maps every label to null: the label cells of a row with no assay.
+    ``rows`` holds the cells in the column ``out`` as (label, value) entries, which
+    stay small in joins; ``labels`` has their labels as they are read (``__label``),
+    and ``empty`` maps each to null.  The maps are built by :meth:`fill`, last of all.
     """
 
-    frame: DataFrame
+    rows: DataFrame
+    out: str
+    labels: DataFrame
     empty: Column
 
+    def fill(self, df: DataFrame) -> DataFrame:
+        """``df`` with the entries in ``out`` turned into a map of every label; no entries give null cells."""
+        filled = df.select("*", self.empty.alias("__empty"))
+        cells = F.coalesce(merge_into(F.col("__empty"), q(self.out)), F.col("__empty")).alias(self.out)
+        return filled.select(*[cells if c == self.out else q(c) for c in df.columns])
+
+    @property
+    def frame(self) -> DataFrame:
+        """One row per assay sample with its map of every label."""
+        return self.fill(self.rows)
+
 
 def assay_pivot(
     rows: DataFrame,
@@ -66,7 +82,7 @@ def assay_pivot(
     keep_order_column: bool,
     compact_keys: bool = False,
 ) -> AssayPivot:
-    """One row per assay sample with its attributes and a label map ``out``.
+    """One row per assay sample with its attributes and its cells, ``out``.
 
     Samples whose attributes are not all present, or that have no value, are
     dropped.  Labels are those with a value in a kept sample; each cell is the
@@ -75,7 +91,8 @@ def assay_pivot(
     Two aggregation levels, both with partial aggregation: per (sample,
     label) the first value and, per attribute, its first non-null value with
     the key it came from; then per sample the attribute with the smallest
-    key and the list of cells.
+    key and the list of cells.  The result is staged, so that labels and cells
+    come from one aggregation.
     """
     key, lab, val = quote("UniqueKey"), quote(label), quote(value)
     rows = rows.where(q("SampleID").isNotNull())
@@ -97,31 +114,28 @@ def assay_pivot(
     per_sample = per_label.groupBy("SampleID").agg(*level2)
     index = list(attributes) + (["UniqueKey"] if keep_order_column else [])
     complete = reduce(lambda x, y: x & y, [q(c).isNotNull() for c in index])
-    kept = per_sample.where(complete & (F.size("__entries") > 0))
+    kept = staged(per_sample.where(complete & (F.size("__entries") > 0)), "assay-samples")
     labels = kept.select(F.explode(F.col("__entries").getField("label")).alias("__label"))
-    empty = filled_label_map(labels, "__label", None, compact_keys)
     entries = F.col("__entries")
     if compact_keys:
         entries = F.transform(entries, lambda e: F.struct(
             F.replace(e.getField("label"), F.lit(" "), F.lit("")).alias("label"),
             e.getField("value").alias("value"),
         ))
-    staged = kept.select("SampleID", *index, entries.alias("__entries"), empty.alias("__empty"))
-    frame = staged.select("SampleID", *index, merge_into(F.col("__empty"), F.col("__entries")).alias(out))
-    return AssayPivot(frame, empty)
+    return AssayPivot(kept.select("SampleID", *index, entries.alias(out)), out, labels, filled_label_map(labels, "__label", None, compact_keys))
 
 
 def pivot_histology(
     histo: DataFrame, compact_keys: bool = False
 ) -> AssayPivot:
-    """Histology per sample: index columns and a ``Scores`` map."""
+    """Histology per sample: index columns and ``Scores``."""
     return assay_pivot(histo, HISTO_ATTRIBUTES, "Score", "Value", "Scores", True, compact_keys)
 
 
 def pivot_gene_expression(
     gene: DataFrame, compact_keys: bool = False
 ) -> AssayPivot:
-    """Gene expression per sample: index columns and a ``Genes`` map."""
+    """Gene expression per sample: index columns and ``Genes``."""
     return assay_pivot(gene, GENE_ATTRIBUTES, "TargetGene", "DeltaCq", "Genes", False, compact_keys)
 
 
@@ -135,30 +149,41 @@ def join_assays(
 
     All three are keyed by the sample ID without its assay letter.  Animal ID
     and location come from the microbiome row, else the gene row, never the
-    histology row.  A sample without gene or histology rows still carries
-    every label, with null cells.
+    histology row.  ``Genes`` and ``Scores`` are entries, see :func:`fill_assays`.
     """
     micro = scope_by_animal(microbiome, animal_ids).withColumn(
         "SampleID", strip_assay_suffix(F.col("SampleID"), "M")
     )
-    gene = scope_by_animal(gene_pivot.frame, animal_ids).withColumn(
+    gene = scope_by_animal(gene_pivot.rows, animal_ids).withColumn(
         "SampleID", strip_assay_suffix(F.col("SampleID"), "G")
     )
-    histo = scope_by_animal(histo_pivot.frame, animal_ids).withColumn(
+    histo = scope_by_animal(histo_pivot.rows, animal_ids).withColumn(
         "SampleID", strip_assay_suffix(F.col("SampleID"), "H")
     )
+    return combine_assays(micro, gene, histo)
+
+
+def combine_assays(micro: DataFrame, gene: DataFrame, histo: DataFrame) -> DataFrame:
+    """The join of :func:`join_assays` for rows in scope whose ``SampleID`` has no assay letter."""
     with_gene = merge(micro, gene, on="SampleID", how="left")
     joined = merge(with_gene, histo.drop("AnimalID", "SampleLocation"), on="SampleID", how="left")
     return joined.select(
-        "SampleID", "RunID", "AlphaShannon", "AlphaObserved", "PlateCode",
-        F.coalesce(F.col("Genes"), gene_pivot.empty).alias("Genes"),
+        "SampleID", "RunID", "AlphaShannon", "AlphaObserved", "PlateCode", "Genes",
         coalesce_columns(F.col("AnimalID_x"), F.col("AnimalID_y")).alias("AnimalID"),
         coalesce_columns(F.col("SampleLocation_x"), F.col("SampleLocation_y")).alias("SampleLocation"),
-        "ResearchNumber", "UniqueKey",
-        F.coalesce(F.col("Scores"), histo_pivot.empty).alias("Scores"),
+        "ResearchNumber", "UniqueKey", "Scores",
     )
 
 
+def fill_assays(rows: DataFrame, gene_pivot: AssayPivot, histo_pivot: AssayPivot) -> DataFrame:
+    """``rows`` with the maps ``Genes`` and ``Scores`` in place of entries.
+
+    A sample without gene or histology rows still carries every label, with null
+    cells.  This is the last step of a build, so that no join carries the maps.
+    """
+    return histo_pivot.fill(gene_pivot.fill(rows))
+
+
 def join_animal_samples(animal_kits: DataFrame, assays: DataFrame) -> DataFrame:
     """Animal and kit attributes of each combined sample (inner join on ``AnimalID``)."""
     joined = animal_kits.join(assays, "AnimalID", "inner")
@@ -173,28 +198,24 @@ def prod_sample_frame(
     microbiome: DataFrame,
     histo: DataFrame,
     gene: DataFrame,
-    project_ids: Sequence[str],
+    project_ids: Sequence[str] | None,
 ) -> DataFrame:
     """The farm sample table from scanned tables; map keys lose their spaces."""
     scoped = scope_animals(animals, kits, project_ids)
     animal_ids = scoped.select("AnimalID").distinct()
-    assays = join_assays(
-        microbiome,
-        pivot_gene_expression(gene, compact_keys=True),
-        pivot_histology(histo, compact_keys=True),
-        animal_ids,
-    )
+    pivots = pivot_gene_expression(gene, compact_keys=True), pivot_histology(histo, compact_keys=True)
+    assays = join_assays(microbiome, *pivots, animal_ids)
     # Every assay row carries a scoped animal ID, so only scoped animals can
     # meet it in the inner join; joining kits to them alone is exact.
     combined = join_animal_samples(join_animal_kits(scoped, kits), assays)
-    table = join_project_metadata(combined, projects)
-    return select_as(table, [(quote(c), c) for c in PROD_SAMPLE_TABLE_COLUMNS])
+    table = select_as(join_project_metadata(combined, projects), [(quote(c), c) for c in PROD_SAMPLE_TABLE_COLUMNS])
+    return fill_assays(table, *pivots)
 
 
 def prod_sample_table(
     spark: SparkSession,
     folder: str,
-    project_ids: Sequence[str] = FARM_PROJECTS,
+    project_ids: Sequence[str] | None = FARM_PROJECTS,
 ) -> DataFrame:
     """One row per farm microbiome sample of the listed studies, with assays and attributes."""
     t = LabTables(spark, folder)
@@ -205,7 +226,7 @@ def prod_sample_table(
 
 
 def join_pet_samples(
-    pets: DataFrame, kits: DataFrame, microbiome: DataFrame, project_ids: Sequence[str]
+    pets: DataFrame, kits: DataFrame, microbiome: DataFrame, project_ids: Sequence[str] | None
 ) -> DataFrame:
     """Pet samplings (with their kit) matched to the study's microbiome samples.
 
@@ -213,8 +234,11 @@ def join_pet_samples(
     capital F.  Overlapping ``AnimalID`` becomes ``AnimalID_x`` (sampling) and
     ``AnimalID_y`` (microbiome).
     """
-    animal_ids = distinct_animal_ids(pets, kits, project_ids)
-    micro = scope_by_animal(microbiome, animal_ids)
+    return match_samplings(pets, kits, scope_by_animal(microbiome, distinct_animal_ids(pets, kits, project_ids)))
+
+
+def match_samplings(pets: DataFrame, kits: DataFrame, micro: DataFrame) -> DataFrame:
+    """The join of :func:`join_pet_samples` for microbiome rows in scope."""
     micro = micro.withColumn("SampleID", strip_assay_suffix(F.col("SampleID"), "M"))
     micro = micro.select(strip_trailing_chars(F.col("SampleID")).alias("AnimalSampleID"), *micro.columns)
     left = join_animal_kits(pets, kits)

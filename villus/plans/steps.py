@@ -159,7 +159,7 @@ def compact_column_names(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _labels(pivot: st.AssayPivot) -> DataFrame:
-    listed = pivot.frame.sparkSession.range(1).select(F.explode(F.map_keys(pivot.empty)).alias("Label"))
+    listed = pivot.rows.sparkSession.range(1).select(F.explode(F.map_keys(pivot.empty)).alias("Label"))
     return listed.select("Label", F.replace("Label", F.lit(" "), F.lit("")).alias("Column"))
 
 
@@ -215,15 +215,17 @@ def _farm_pivots(t: LabTables) -> tuple[st.AssayPivot, st.AssayPivot]:
 def join_assays(spark: SparkSession, folder: str, project_ids: Sequence[str] = FARM_PROJECTS) -> DataFrame:
     """Scoped microbiome samples with their gene-expression and histology results."""
     t = LabTables(spark, folder)
-    gene, histo = _farm_pivots(t)
-    return st.join_assays(t.scan("microbiome"), gene, histo, _farm_scope(t, project_ids))
+    pivots = _farm_pivots(t)
+    return st.fill_assays(st.join_assays(t.scan("microbiome"), *pivots, _farm_scope(t, project_ids)), *pivots)
 
 
 def join_animal_samples(spark: SparkSession, folder: str, project_ids: Sequence[str] = FARM_PROJECTS) -> DataFrame:
     """Combined farm samples with their animal and kit attributes."""
     t = LabTables(spark, folder)
-    assays = join_assays(spark, folder, project_ids)
-    return st.join_animal_samples(joins.join_animal_kits(t.scan("animals_prod"), t.scan("kits_prod")), assays)
+    pivots = _farm_pivots(t)
+    assays = st.join_assays(t.scan("microbiome"), *pivots, _farm_scope(t, project_ids))
+    animals = joins.join_animal_kits(t.scan("animals_prod"), t.scan("kits_prod"))
+    return st.fill_assays(st.join_animal_samples(animals, assays), *pivots)
 
 
 def move_sample_id_first(spark: SparkSession, folder: str, project_ids: Sequence[str] = FARM_PROJECTS) -> DataFrame:
@@ -243,11 +245,10 @@ def _microbiome_with_genes(t: LabTables, project_ids: Sequence[str]) -> DataFram
         "SampleID", strip_assay_suffix(F.col("SampleID"), "M")
     )
     gene = st.pivot_gene_expression(t.scan("geneexpression"))
-    right = scope.scope_by_animal(gene.frame, ids).withColumn(
+    right = scope.scope_by_animal(gene.rows, ids).withColumn(
         "SampleID", strip_assay_suffix(F.col("SampleID"), "G")
     )
-    merged = merge(micro, right, on="SampleID", how="left")
-    return merged.withColumn("Genes", F.coalesce(F.col("Genes"), gene.empty))
+    return gene.fill(merge(micro, right, on="SampleID", how="left"))
 
 
 def suffix_overlapping_columns(
