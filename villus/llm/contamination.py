@@ -119,7 +119,8 @@ def document_contamination(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents without the contaminated ones; rows that share an id go together."""
-    found = find_contamination(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
-    dropped = found.where("contaminated").select(F.col("doc_id").alias("dropped")).distinct()
-    return docs.join(dropped, docs["doc_id"].eqNullSafe(dropped["dropped"]), "left_anti").select(docs.columns)
+    """Documents without the contaminated ones; rows that share an id go together, those without one by their text."""
+    key = F.coalesce(F.col("doc_id").cast("string"), F.sha2("text", 256))
+    found = find_contamination(docs.select(key.alias("doc_id"), "text"), spark.read.parquet(f"{folder}/benchmark.parquet"))
+    dropped = found.where("contaminated").select(F.col("doc_id").alias("__dropped")).distinct()
+    return docs.join(dropped, key == dropped["__dropped"], "left_anti").select(docs.columns)

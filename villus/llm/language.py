@@ -232,7 +232,7 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents in which some language is found; those without a letter go."""
+    """Documents in which some language is found, all columns unchanged; those without a letter, null texts too, go."""
     model = fit(docs.where("doc_id is not null").where(~held_out()))
-    found = identify(docs, model)
-    return found.where(F.col("lang_pred") != UNDETERMINED).select(docs.columns)
+    found = identify(texts.set_aside(docs, "text"), model)
+    return texts.take_back(found.where(F.col("lang_pred") != UNDETERMINED), docs.columns)

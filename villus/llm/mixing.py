@@ -13,6 +13,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from villus.llm import texts
 from villus.session import staged
 
 MAX_REPEATS = 2.0
@@ -62,9 +63,14 @@ def mix_sources(docs: DataFrame, max_repeats: float = MAX_REPEATS, entropy: floa
     source is a source of its own; null and empty texts hold no token and count
     as one.  Columns named pass, position or tokens are replaced.
     """
+    drawn = _draw(texts.set_aside(docs, "doc_id", "text", "source"), max_repeats, entropy)
+    return texts.take_back(drawn, docs.columns, "tokens", "pass", "position")
+
+
+def _draw(docs: DataFrame, max_repeats: float = MAX_REPEATS, entropy: float | None = None) -> DataFrame:
     tokens = F.greatest(F.lit(1), F.coalesce(F.regexp_count("text", F.lit(r"\S+")), F.lit(0))).cast("long")
     key = F.coalesce(F.concat(F.lit("="), F.col("source")), F.lit(""))
-    rows = docs.drop("pass", "position", "tokens").select("*", tokens.alias("tokens"), key.alias("__source"))
+    rows = docs.select("*", tokens.alias("tokens"), key.alias("__source"))
     size = rows.select("tokens", "__source", "doc_id")
     total = size.agg(F.coalesce(F.sum("tokens"), F.lit(0))).first()[0]
     blocks = max(LEAST_BLOCKS, total // BLOCK_TOKENS)
@@ -88,8 +94,8 @@ def mix_sources(docs: DataFrame, max_repeats: float = MAX_REPEATS, entropy: floa
     drawn = rows.select("*", block).join(turns.drop("held", "available"), ["__source", "__block"])
     start = F.col("before") + F.sum("tokens").over(inside) - F.col("tokens")
     drawn = drawn.select("*", start.alias("__start")).where(F.col("__start") < F.col("budget"))
-    position = (F.col("__start") / F.col("budget")).alias("position")
-    return drawn.select(*rows.drop("__source").columns, "pass", position)
+    position = F.col("__start") / F.col("budget")
+    return drawn.select(*rows.drop("__source").columns, "pass", position.alias("position"))
 
 
 def document_mixture(spark: SparkSession, folder: str) -> DataFrame:
@@ -99,5 +105,5 @@ def document_mixture(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def mixed_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents as often as the mixture wants them."""
-    return mix_sources(docs).select(docs.columns)
+    """Documents as often as the mixture wants them, all columns unchanged."""
+    return texts.take_back(_draw(texts.set_aside(docs, "doc_id", "text", "source")), docs.columns)

@@ -31,9 +31,9 @@ PERCENT = 85
 CORPUS_WORDS = 5  # a corpus drops copies that agree less closely than groups do
 CORPUS_PERCENT = 80
 SHARED = 3  # first shingles that a pair must share, for which as many more are indexed
-LEVEL_BITS = 20  # size of the table that tells common shingles from rare ones
-LOCALLY_COMMON = 3
-TEXTS_AT_ONCE = 2500
+LEVEL_BITS = 22  # size of the table that tells common shingles from rare ones
+LOCALLY_COMMON = 2
+TEXTS_AT_ONCE = 10_000
 BITMAP_LONGS = 4
 
 # One for each word of a shingle.
@@ -68,11 +68,12 @@ def shingle_sets(column: pa.Array, size: int) -> Iterator[np.ndarray]:
 
 
 def _common(words: int):
-    """Shingles that several of some thousand texts share, and how many do."""
+    """Shingles that several different texts of some thousand share, and how many do."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in texts.gathered(batches, TEXTS_AT_ONCE):
-            sets = [values for batch in part for values in shingle_sets(batch.column("text"), words)]
+            sets = (values for batch in part for values in shingle_sets(batch.column("text"), words))
+            sets = {(len(values), np.sum(texts.mix(values))): values for values in sets}.values()  # copies count once
             values, counts = np.unique(np.concatenate([np.empty(0, np.uint64), *sets]), return_counts=True)
             often = counts >= LOCALLY_COMMON
             yield pa.record_batch({"shingle": values[often].view(np.int64), "n": counts[often]})
@@ -81,7 +82,7 @@ def _common(words: int):
 
 
 def common_levels(docs: DataFrame, words: int) -> np.ndarray:
-    """A table of 2**20 levels that puts common shingles behind rare ones.
+    """A table of 2**LEVEL_BITS levels that puts common shingles behind rare ones.
 
     It sets the order only: any order finds the same pairs, this one with less work.
     """
@@ -145,6 +146,8 @@ def _similar(words: int, percent: int):
 
 def _verify(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose whole texts are similar."""
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    docs = docs.join(wanted, "id", "left_semi")  # only these texts are moved
     own = [docs.select(F.col("id").alias(side), F.col("text").alias(f"text_{side}")) for side in "ab"]
     pairs = pairs.join(own[0], "a").join(own[1], "b").select("a", "b", "text_a", "text_b")
     return pairs.mapInArrow(_similar(words, percent), "a long, b long")

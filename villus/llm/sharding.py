@@ -15,6 +15,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from villus.llm import texts
+
 SHARDS = 40
 RANGES_PER_SHARD = 64
 SAMPLES_PER_RANGE = 20
@@ -117,5 +119,5 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def shard_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents with their shard and slot."""
-    return assign_shards(docs).drop("size", "text_crc32")
+    """Documents with their shard and slot; other columns are unchanged."""
+    return texts.take_back(assign_shards(texts.set_aside(docs, "doc_id", "text")), docs.columns, "shard", "slot")

@@ -10,11 +10,15 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from villus.functions.columns import quote
+
 BLOCK_BYTES = 1 << 19  # keeps the arrays of a block small
 BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
 TEXTS_PER_BATCH = 1000  # texts are long, and each batch lies in memory several times
+ASIDE = "__aside"
 BASE = np.uint64(0x9E3779B97F4A7C15)
 BYTE_VALUES = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64)
 
@@ -122,6 +126,19 @@ def prefix_hashes(data: np.ndarray, found: Words, length: int) -> np.ndarray:
     return hashes
 
 
+def set_aside(docs: DataFrame, *used: str) -> DataFrame:
+    """The columns `used`, and all others in one struct, where their names can't clash with new ones."""
+    others = [quote(c) for c in docs.columns if c not in used]
+    return docs.select(*used, F.struct(*others).alias(ASIDE)) if others else docs.select(*used)
+
+
+def take_back(found: DataFrame, columns: list[str], *added: str) -> DataFrame:
+    """The `columns` that docs had before set_aside, unchanged, then those `added`; these win where names clash."""
+    aside = found.schema[ASIDE].dataType.names if ASIDE in found.columns else []
+    kept = [c for c in columns if c not in added]
+    return found.select(*(F.col(ASIDE).getField(c).alias(c) if c in aside else F.col(quote(c)) for c in kept), *added)
+
+
 def map_texts(docs: DataFrame, function: Callable[[pa.Array], list[pa.Array]], added: str) -> DataFrame:
     """Add the columns that `function` makes from the column text, batch by batch.
 
