@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -62,13 +63,18 @@ def _word_chunks(data: np.ndarray) -> Iterator[tuple[np.ndarray, int]]:
         begin = int(starts[-carried]) if carried else end
 
 
-def _slots(hashes: np.ndarray, language: np.uint64) -> list[np.ndarray]:
-    """For phrases of one word, two and so on that start at each word: their place in the table."""
-    slots, total = [], np.full(len(hashes), language)
+def _keys(hashes: np.ndarray, language: np.uint64) -> list[np.ndarray]:
+    """For phrases of one word, two and so on that start at each word: their 64-bit hash."""
+    keys, total = [], np.full(len(hashes), language)
     for n in range(LONGEST):
         total = total[: len(hashes) - n] * texts.BASE + hashes[n:]
-        slots.append((texts.mix(total) >> np.uint64(64 - PLACE_BITS)).astype(np.int32))
-    return slots
+        keys.append(texts.mix(total))
+    return keys
+
+
+def _places(keys: np.ndarray) -> np.ndarray:
+    """Where hashes stand in the table of phrases that have reached the threshold."""
+    return (keys >> np.uint64(64 - PLACE_BITS)).astype(np.int64)
 
 
 def _phrases(data: np.ndarray, carried: int, language: np.uint64, reached: np.ndarray, step: int, shards: int) -> Iterator[dict]:
@@ -82,13 +88,13 @@ def _phrases(data: np.ndarray, carried: int, language: np.uint64, reached: np.nd
     words = pa.Array.from_buffers(pa.string(), count, [None, pa.py_buffer(offsets), pa.py_buffer(kept)]).dictionary_encode()
     codes, vocabulary = words.indices.to_numpy().astype(np.int64), words.dictionary
     piece = np.cumsum(BREAKS[data])[found.start]
-    slots = _slots(found.hash, language)
+    hashes = _keys(found.hash, language)
     for n in range(1, LONGEST + 1):
         at = np.arange(max(0, carried - n + 1), count - n + 1)
         at = at[piece[at] == piece[at + n - 1]]
         begun = np.zeros(len(at), np.int64)
         if n > 1:
-            shorter = reached[slots[n - 2]].astype(np.int64)
+            shorter = reached[_places(hashes[n - 2])].astype(np.int64)
             begun = np.maximum(shorter[at], shorter[at + 1]) + 1
         at = at[(begun <= step) & (step < begun + shards)]
         if not len(at):
@@ -102,7 +108,7 @@ def _phrases(data: np.ndarray, carried: int, language: np.uint64, reached: np.nd
         yield {
             "phrase": pc.binary_join_element_wise(*parts, " ") if n > 1 else parts[0],
             "words": np.full(len(at), n, np.int32),
-            "slot": slots[n - 1][at],
+            "key": hashes[n - 1][at].view(np.int64),
             "n": counts,
         }
 
@@ -122,33 +128,42 @@ def _count(reached, step: int, shards: int):
     return run
 
 
-def count_phrases(docs: DataFrame, least: int = LEAST, shards: int = SHARDS) -> DataFrame:
-    """How often each word, and each longer phrase that can reach `least`, occurs in the texts of its language.
+class Counted(NamedTuple):
+    phrases: DataFrame  # lang, phrase, words and n
+    sizes: DataFrame  # lang and how many words it has
+
+
+def count_phrases(docs: DataFrame, least: int = LEAST, shards: int = SHARDS) -> Counted:
+    """Every word and phrase that occurs `least` times in the texts of its language, and how often.
 
-    docs has columns lang and text, without nulls.  Columns: lang, phrase, words
-    and n.  A longer phrase is missing if one of its parts stays below `least`.
+    docs has columns lang and text, without nulls.  Sums over hashes tell which
+    phrases reach `least`, so the text of rare ones, by far the most, never moves.
     """
     spark = texts.small_batches(docs).sparkSession
     shard = F.pmod(F.monotonically_increasing_id(), F.lit(shards)).cast("int").alias("shard")
     docs = staged(docs.select("lang", "text", shard), "phrase-shards", "shard")
     reached = np.full(1 << PLACE_BITS, NEVER, np.uint8)
-    counted: list[DataFrame] = []
+    columns = "lang string, phrase string, words int, key long, n long"
+    counted, sums = [], []
     step, last = 0, 0
     while step < shards or step <= last + shards:
         scan = docs.where(F.col("shard") == step % shards).select("lang", "text")
-        found = scan.mapInArrow(_count(spark.sparkContext.broadcast(reached), step, shards), "lang string, phrase string, words int, slot int, n long")
-        found = found.groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n"), F.min("slot").alias("slot"))
-        counted.append(staged(found, "phrase-counts"))
+        found = staged(scan.mapInArrow(_count(spark.sparkContext.broadcast(reached), step, shards), columns), "phrase-counts")
+        counted.append(found)
         if step < (LONGEST - 1) * shards:  # the shorter phrases are still being counted
-            total = reduce(DataFrame.union, counted).where(F.col("words") < LONGEST).groupBy("lang", "phrase")
-            total = total.agg(F.sum("n").alias("n"), F.min("slot").alias("slot")).where(F.col("n") >= least)
-            slots = total.select("slot").distinct().toPandas()["slot"].to_numpy()
-            fresh = slots[reached[slots] == NEVER]
+            sums.append(staged(found.where(F.col("words") < LONGEST).groupBy("key").agg(F.sum("n").alias("n")), "phrase-sums"))
+            total = reduce(DataFrame.union, sums).groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+            places = total.select(F.shiftrightunsigned("key", 64 - PLACE_BITS).alias("place")).distinct().toPandas()["place"].to_numpy(np.int64)
+            fresh = places[reached[places] == NEVER]
             if len(fresh):
                 reached = reached.copy()
                 reached[fresh] = last = step
         step += 1
-    return reduce(DataFrame.union, counted).groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n"))
+    every = reduce(DataFrame.union, counted)
+    frequent = staged(every.groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= least).select("key"), "frequent-phrases")
+    phrases = every.join(frequent, "key", "left_semi").groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n"))
+    sizes = every.where("words = 1").groupBy("lang").agg(F.sum("n").alias("size"))
+    return Counted(phrases.where(F.col("n") >= least), sizes)
 
 
 def _join(words: str, first: Column | int, count: Column | int) -> Column:
@@ -171,9 +186,8 @@ def mine_phrases(
     frequent phrase, then to the smaller by bytes.  Other columns are ignored.
     """
     docs = docs.select(F.coalesce("lang", F.lit(UNKNOWN)).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
-    counts = staged(count_phrases(docs, least, shards), "phrases")
-    sizes = counts.where("words = 1").groupBy("lang").agg(F.sum("n").alias("words_of_language"))
-    frequent = counts.where(F.col("n") >= least)
+    counted = count_phrases(docs, least, shards)
+    frequent = staged(counted.phrases, "phrases")
 
     split = F.split("phrase", " ")
     found = frequent.where("words > 1").select("lang", "phrase", F.col("n").alias("a"), "words", split.alias("parts"))
@@ -197,8 +211,8 @@ def mine_phrases(
 
     best = Window.partitionBy("lang").orderBy(F.desc("cut.score"), F.desc("a"), "phrase")
     ranked = free.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top)
-    return ranked.join(sizes, "lang").select(
-        "lang", F.col("rank").cast("long"), "phrase", "a", "cut.l", "cut.r", F.col("words_of_language").alias("n"), "cut.score"
+    return ranked.join(counted.sizes, "lang").select(
+        "lang", F.col("rank").cast("long"), "phrase", "a", "cut.l", "cut.r", F.col("size").alias("n"), "cut.score"
     )
 
 
