@@ -151,13 +151,15 @@ def test_phrases_equal_plain_counting(spark, shards):
 
 def test_parts_of_a_long_text_count_each_phrase_once(monkeypatch):
     data = np.frombuffer(" ".join(f"w{i % 7} long" for i in range(500)).encode(), np.uint8)
-    reached = np.zeros(1 << phrases.PLACE_BITS, np.uint8)
+
+    def every(n, at, hashes):
+        return np.ones(len(at), bool)
 
     def counted():
         total = Counter()
         for part, carried in phrases._word_chunks(data):
-            for found in phrases._phrases(part, carried, np.uint64(1), reached, 1, 3):
-                total.update(dict(zip(found["phrase"].to_pylist(), found["n"].tolist(), strict=True)))
+            for found in phrases._phrases(part, carried, np.uint64(1), every, True):
+                total.update(dict(zip(found["phrase"].to_pylist(), found["n"].to_pylist(), strict=True)))
         return total
 
     whole = counted()

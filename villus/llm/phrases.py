@@ -12,7 +12,7 @@ Phrases that share a place there may join early, which costs time only.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import reduce
 from typing import NamedTuple
 
@@ -29,13 +29,17 @@ LONGEST = 3
 LEAST = 10  # occurrences of a phrase
 HELD_PERCENT = 50  # a phrase goes if a longer one covers this share of it
 PHRASES_PER_LANGUAGE = 2000
-SHARDS = 3
+SHARDS = 2
 PLACE_BITS = 22
 NEVER = 255
 SCORE_UNIT = 1_000_000
 CHUNK_BYTES = 1 << 20
+TEXTS_AT_ONCE = 4000
 UNKNOWN = "und"
 
+# Which phrases of n words count, given where they start and the keys of all phrases.
+Wanted = Callable[[int, np.ndarray, list[np.ndarray]], np.ndarray]
+
 BREAKS = np.zeros(256, bool)
 BREAKS[np.frombuffer(b".,;:!?\n\x0b\x0c\r", np.uint8)] = True
 WORD_BYTES = ~BREAKS
@@ -77,57 +81,65 @@ def _places(keys: np.ndarray) -> np.ndarray:
     return (keys >> np.uint64(64 - PLACE_BITS)).astype(np.int64)
 
 
-def _phrases(data: np.ndarray, carried: int, language: np.uint64, reached: np.ndarray, step: int, shards: int) -> Iterator[dict]:
-    """The phrases of `data` that are counted in this step, each once."""
+def _phrases(data: np.ndarray, carried: int, language: np.uint64, wanted: Wanted, spelled: bool) -> Iterator[dict]:
+    """The phrases of `data` that `wanted` picks, each once: words, key and n, or the phrase itself in place of key."""
     found = texts.words(data, np.array([0, len(data)]), WORD_BYTES)
     count = len(found.start)
     if not count:
         return
-    kept = texts.ascii_lower_table()[data[WORD_BYTES[data]]]
-    offsets = np.append(0, np.cumsum(found.end - found.start)).astype(np.int32)
-    words = pa.Array.from_buffers(pa.string(), count, [None, pa.py_buffer(offsets), pa.py_buffer(kept)]).dictionary_encode()
-    codes, vocabulary = words.indices.to_numpy().astype(np.int64), words.dictionary
     piece = np.cumsum(BREAKS[data])[found.start]
     hashes = _keys(found.hash, language)
+    if spelled:
+        kept = texts.ascii_lower_table()[data[WORD_BYTES[data]]]
+        offsets = np.append(0, np.cumsum(found.end - found.start)).astype(np.int32)
+        words = pa.Array.from_buffers(pa.string(), count, [None, pa.py_buffer(offsets), pa.py_buffer(kept)])
     for n in range(1, LONGEST + 1):
         at = np.arange(max(0, carried - n + 1), count - n + 1)
         at = at[piece[at] == piece[at + n - 1]]
-        begun = np.zeros(len(at), np.int64)
-        if n > 1:
-            shorter = reached[_places(hashes[n - 2])].astype(np.int64)
-            begun = np.maximum(shorter[at], shorter[at + 1]) + 1
-        at = at[(begun <= step) & (step < begun + shards)]
+        at = at[wanted(n, at, hashes)]
         if not len(at):
             continue
-        keys = codes[at]
-        for i in range(1, n):
-            keys = np.unique(keys * len(vocabulary) + codes[at + i], return_inverse=True)[1]
-        _, first, counts = np.unique(keys, return_index=True, return_counts=True)
-        at = at[first]
-        parts = [vocabulary.take(pa.array(codes[at + i])) for i in range(n)]
-        yield {
-            "phrase": pc.binary_join_element_wise(*parts, " ") if n > 1 else parts[0],
-            "words": np.full(len(at), n, np.int32),
-            "key": hashes[n - 1][at].view(np.int64),
-            "n": counts,
-        }
-
-
-def _count(reached, step: int, shards: int):
+        if spelled:
+            parts = [words.take(pa.array(at + i)) for i in range(n)]
+            counted = (pc.binary_join_element_wise(*parts, " ") if n > 1 else parts[0]).value_counts()
+            phrases, counts = counted.field("values"), counted.field("counts")
+        else:
+            phrases, counts = np.unique(hashes[n - 1][at].view(np.int64), return_counts=True)
+        yield {"words": np.full(len(counts), n, np.int8), "phrase" if spelled else "key": phrases, "n": counts}
+
+
+def _scan(wanted: Wanted, spelled: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            languages = batch.column("lang").dictionary_encode()
-            for code, language in enumerate(languages.dictionary.to_pylist()):
-                own = batch.column("text").filter(pc.equal(languages.indices, code))
+        for part in texts.gathered(batches, TEXTS_AT_ONCE):
+            rows = pa.Table.from_batches(part)
+            for language in rows.column("lang").unique().to_pylist():
+                own = rows.filter(pc.equal(rows.column("lang"), language)).column("text")
                 data = np.frombuffer("\n".join(own.to_pylist()).encode(), np.uint8)
                 key = np.uint64(reduce(lambda h, byte: (h * 1_000_003 + byte) % 2**64, language.encode(), 1))
-                for part, carried in _word_chunks(data):
-                    for columns in _phrases(part, carried, key, reached.value, step, shards):
-                        yield pa.record_batch({"lang": pa.array([language] * len(columns["n"])), **columns})
+                for chunk, carried in _word_chunks(data):
+                    for columns in _phrases(chunk, carried, key, wanted, spelled):
+                        yield pa.record_batch({"lang": pa.repeat(language, len(columns["n"])), **columns})
 
     return run
 
 
+def _in_turn(reached, step: int, shards: int) -> Wanted:
+    """Phrases whose round is going on: it starts when both shorter phrases in them have reached the threshold."""
+
+    def wanted(n: int, at: np.ndarray, hashes: list[np.ndarray]) -> np.ndarray:
+        begun = np.zeros(len(at), np.int64)
+        if n > 1:
+            shorter = reached.value[_places(hashes[n - 2])].astype(np.int64)
+            begun = np.maximum(shorter[at], shorter[at + 1]) + 1
+        return (begun <= step) & (step < begun + shards)
+
+    return wanted
+
+
+def _marked(table) -> Wanted:
+    return lambda n, at, hashes: table.value[_places(hashes[n - 1][at])]
+
+
 class Counted(NamedTuple):
     phrases: DataFrame  # lang, phrase, words and n
     sizes: DataFrame  # lang and how many words it has
@@ -136,34 +148,41 @@ class Counted(NamedTuple):
 def count_phrases(docs: DataFrame, least: int = LEAST, shards: int = SHARDS) -> Counted:
     """Every word and phrase that occurs `least` times in the texts of its language, and how often.
 
-    docs has columns lang and text, without nulls.  Sums over hashes tell which
-    phrases reach `least`, so the text of rare ones, by far the most, never moves.
+    docs has columns lang and text, without nulls.  The rounds count phrases by
+    their hash; a phrase reaches `least` within one shard or, at the latest, when
+    the rounds of its length are over.  A last scan spells the frequent ones and
+    counts them exactly, so the text of rare ones, by far the most, never moves.
     """
     spark = texts.small_batches(docs).sparkSession
     shard = F.pmod(F.monotonically_increasing_id(), F.lit(shards)).cast("int").alias("shard")
     docs = staged(docs.select("lang", "text", shard), "phrase-shards", "shard")
-    reached = np.full(1 << PLACE_BITS, NEVER, np.uint8)
-    columns = "lang string, phrase string, words int, key long, n long"
-    counted, sums = [], []
-    step, last = 0, 0
-    while step < shards or step <= last + shards:
+    reached, counted = np.full(1 << PLACE_BITS, NEVER, np.uint8), []
+    frequent = np.zeros(1 << PLACE_BITS, bool)
+
+    def places(sums: DataFrame) -> np.ndarray:
+        place = F.shiftrightunsigned("key", 64 - PLACE_BITS).alias("place")
+        return sums.where(F.col("n") >= least).select(place).distinct().toPandas()["place"].to_numpy(np.int64)
+
+    for step in range(LONGEST * shards):
         scan = docs.where(F.col("shard") == step % shards).select("lang", "text")
-        found = staged(scan.mapInArrow(_count(spark.sparkContext.broadcast(reached), step, shards), columns), "phrase-counts")
+        found = scan.mapInArrow(_scan(_in_turn(spark.sparkContext.broadcast(reached), step, shards), False), "lang string, words byte, key long, n long")
+        found = staged(found.groupBy("lang", "words", "key").agg(F.sum("n").alias("n")), "phrase-counts")
         counted.append(found)
-        if step < (LONGEST - 1) * shards:  # the shorter phrases are still being counted
-            sums.append(staged(found.where(F.col("words") < LONGEST).groupBy("key").agg(F.sum("n").alias("n")), "phrase-sums"))
-            total = reduce(DataFrame.union, sums).groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-            places = total.select(F.shiftrightunsigned("key", 64 - PLACE_BITS).alias("place")).distinct().toPandas()["place"].to_numpy(np.int64)
-            fresh = places[reached[places] == NEVER]
-            if len(fresh):
-                reached = reached.copy()
-                reached[fresh] = last = step
-        step += 1
-    every = reduce(DataFrame.union, counted)
-    frequent = staged(every.groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= least).select("key"), "frequent-phrases")
-    phrases = every.join(frequent, "key", "left_semi").groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n"))
-    sizes = every.where("words = 1").groupBy("lang").agg(F.sum("n").alias("size"))
-    return Counted(phrases.where(F.col("n") >= least), sizes)
+        fresh = places(found.where(F.col("words") < LONGEST))
+        length, rest = divmod(step + 1, shards)
+        if rest == 0:  # all phrases of this length have had their round
+            whole = reduce(DataFrame.union, counted).where(F.col("words") == length)
+            ended = places(whole.groupBy("key").agg(F.sum("n").alias("n")))
+            frequent[ended] = True
+            fresh = np.append(fresh, ended)
+        reached = reached.copy()
+        reached[fresh[reached[fresh] == NEVER]] = step
+
+    sizes = reduce(DataFrame.union, counted).where("words = 1").groupBy("lang").agg(F.sum("n").alias("size"))
+    marked = _marked(spark.sparkContext.broadcast(frequent))
+    phrases = docs.select("lang", "text").mapInArrow(_scan(marked, True), "lang string, words byte, phrase string, n long")
+    phrases = phrases.groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+    return Counted(phrases, sizes)
 
 
 def _join(words: str, first: Column | int, count: Column | int) -> Column:
@@ -190,7 +209,7 @@ def mine_phrases(
     frequent = staged(counted.phrases, "phrases")
 
     split = F.split("phrase", " ")
-    found = frequent.where("words > 1").select("lang", "phrase", F.col("n").alias("a"), "words", split.alias("parts"))
+    found = frequent.where("words > 1").select("lang", "phrase", F.col("n").alias("a"), F.col("words").cast("int"), split.alias("parts"))
     cuts = found.select("*", F.explode(F.sequence(F.lit(1), F.col("words") - 1)).alias("k"))
     cuts = cuts.select(
         "lang", "phrase", "a", "words", "k", _join("parts", 1, F.col("k")).alias("left"), _join("parts", F.col("k") + 1, F.col("words")).alias("right")
