@@ -160,8 +160,13 @@ def count_phrases(docs: DataFrame, least: int = LEAST, shards: int = SHARDS) ->
     frequent = np.zeros(1 << PLACE_BITS, bool)
 
     def places(sums: DataFrame) -> np.ndarray:
-        place = F.shiftrightunsigned("key", 64 - PLACE_BITS).alias("place")
-        return sums.where(F.col("n") >= least).select(place).distinct().toPandas()["place"].to_numpy(np.int64)
+        """Which places in the table have a frequent phrase; they reach the driver as bits."""
+        place = F.shiftrightunsigned("key", 64 - PLACE_BITS)
+        bit = F.expr(f"shiftleft(1L, cast(shiftrightunsigned(key, {64 - PLACE_BITS}) & 63 as int))")
+        rows = sums.where(F.col("n") >= least).groupBy(F.shiftright(place, 6).alias("part")).agg(F.bit_or(bit).alias("bits")).collect()
+        table = np.zeros((1 << PLACE_BITS) // 64, np.int64)
+        table[[row.part for row in rows]] = [row.bits for row in rows]
+        return np.unpackbits(table.astype("<i8").view(np.uint8), bitorder="little").astype(bool)
 
     for step in range(LONGEST * shards):
         scan = docs.where(F.col("shard") == step % shards).select("lang", "text")
@@ -173,10 +178,9 @@ def count_phrases(docs: DataFrame, least: int = LEAST, shards: int = SHARDS) ->
         if rest == 0:  # all phrases of this length have had their round
             whole = reduce(DataFrame.union, counted).where(F.col("words") == length)
             ended = places(whole.groupBy("key").agg(F.sum("n").alias("n")))
-            frequent[ended] = True
-            fresh = np.append(fresh, ended)
-        reached = reached.copy()
-        reached[fresh[reached[fresh] == NEVER]] = step
+            frequent |= ended
+            fresh |= ended
+        reached = np.where(fresh & (reached == NEVER), np.uint8(step), reached)
 
     sizes = reduce(DataFrame.union, counted).where("words = 1").groupBy("lang").agg(F.sum("n").alias("size"))
     marked = _marked(spark.sparkContext.broadcast(frequent))
