@@ -31,6 +31,7 @@ HELD_PERCENT = 50  # a phrase goes if a longer one covers this share of it
 PHRASES_PER_LANGUAGE = 2000
 SHARDS = 2
 PLACE_BITS = 22
+MARK_BITS = 26  # of a finer table of frequent phrases, one bit each
 NEVER = 255
 SCORE_UNIT = 1_000_000
 CHUNK_BYTES = 1 << 20
@@ -137,7 +138,13 @@ def _in_turn(reached, step: int, shards: int) -> Wanted:
 
 
 def _marked(table) -> Wanted:
-    return lambda n, at, hashes: table.value[_places(hashes[n - 1][at])]
+    """Phrases at a place whose bit is set."""
+
+    def wanted(n: int, at: np.ndarray, hashes: list[np.ndarray]) -> np.ndarray:
+        place = (hashes[n - 1][at] >> np.uint64(64 - MARK_BITS)).astype(np.int64)
+        return (table.value[place >> 3] >> (place & 7).astype(np.uint8) & 1).astype(bool)
+
+    return wanted
 
 
 class Counted(NamedTuple):
@@ -157,29 +164,30 @@ def count_phrases(docs: DataFrame, least: int = LEAST, shards: int = SHARDS) ->
     shard = F.pmod(F.monotonically_increasing_id(), F.lit(shards)).cast("int").alias("shard")
     docs = staged(docs.select("lang", "text", shard), "phrase-shards", "shard")
     reached, counted = np.full(1 << PLACE_BITS, NEVER, np.uint8), []
-    frequent = np.zeros(1 << PLACE_BITS, bool)
+    frequent = np.zeros((1 << MARK_BITS) // 8, np.uint8)
 
-    def places(sums: DataFrame) -> np.ndarray:
-        """Which places in the table have a frequent phrase; they reach the driver as bits."""
-        place = F.shiftrightunsigned("key", 64 - PLACE_BITS)
-        bit = F.expr(f"shiftleft(1L, cast(shiftrightunsigned(key, {64 - PLACE_BITS}) & 63 as int))")
-        rows = sums.where(F.col("n") >= least).groupBy(F.shiftright(place, 6).alias("part")).agg(F.bit_or(bit).alias("bits")).collect()
-        table = np.zeros((1 << PLACE_BITS) // 64, np.int64)
-        table[[row.part for row in rows]] = [row.bits for row in rows]
-        return np.unpackbits(table.astype("<i8").view(np.uint8), bitorder="little").astype(bool)
+    def places(sums: DataFrame, bits: int) -> np.ndarray:
+        """A bit for each of 2**bits places, set where a frequent phrase stands; eight to a byte."""
+        bit = F.expr(f"shiftleft(1L, cast(shiftrightunsigned(key, {64 - bits}) & 63 as int))")
+        part = F.shiftrightunsigned("key", 64 - bits + 6).alias("part")
+        rows = sums.where(F.col("n") >= least).groupBy(part).agg(F.bit_or(bit).alias("bits")).toPandas()
+        table = np.zeros((1 << bits) // 64, "<i8")
+        table[rows["part"].to_numpy(np.int64)] = rows["bits"]
+        return table.view(np.uint8)
 
     for step in range(LONGEST * shards):
         scan = docs.where(F.col("shard") == step % shards).select("lang", "text")
         found = scan.mapInArrow(_scan(_in_turn(spark.sparkContext.broadcast(reached), step, shards), False), "lang string, words byte, key long, n long")
         found = staged(found.groupBy("lang", "words", "key").agg(F.sum("n").alias("n")), "phrase-counts")
         counted.append(found)
-        fresh = places(found.where(F.col("words") < LONGEST))
+        fresh = places(found.where(F.col("words") < LONGEST), PLACE_BITS)
         length, rest = divmod(step + 1, shards)
         if rest == 0:  # all phrases of this length have had their round
             whole = reduce(DataFrame.union, counted).where(F.col("words") == length)
-            ended = places(whole.groupBy("key").agg(F.sum("n").alias("n")))
-            frequent |= ended
-            fresh |= ended
+            whole = staged(whole.groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= least), "frequent-phrases")
+            frequent |= places(whole, MARK_BITS)
+            fresh |= places(whole, PLACE_BITS)
+        fresh = np.unpackbits(fresh, bitorder="little").astype(bool)
         reached = np.where(fresh & (reached == NEVER), np.uint8(step), reached)
 
     sizes = reduce(DataFrame.union, counted).where("words = 1").groupBy("lang").agg(F.sum("n").alias("size"))
