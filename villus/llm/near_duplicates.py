@@ -88,10 +88,12 @@ def common_levels(docs: DataFrame, words: int) -> np.ndarray:
     """
     counts = docs.select("text").mapInArrow(_common(words), "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
     bucket = F.col("shingle").bitwiseAND(F.lit((1 << LEVEL_BITS) - 1)).cast("int").alias("bucket")
-    levels = counts.groupBy(bucket).agg(F.ceil(F.log2(F.max("n"))).cast("int").alias("level")).toPandas()
-    table = np.zeros(1 << LEVEL_BITS, np.uint8)
-    table[levels["bucket"]] = levels["level"]
-    return table
+    levels = counts.groupBy(bucket).agg(F.ceil(F.log2(F.max("n"))).alias("level"))
+    byte = F.expr("shiftleft(level, (bucket & 7) * 8)")  # eight levels reach the driver in one number
+    packed = levels.groupBy(F.shiftright("bucket", 3).alias("part")).agg(F.bit_or(byte).alias("levels")).toPandas()
+    table = np.zeros((1 << LEVEL_BITS) // 8, "<i8")
+    table[packed["part"]] = packed["levels"]
+    return table.view(np.uint8)
 
 
 def _least_overlap(size: int, percent: int) -> int:
