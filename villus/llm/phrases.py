@@ -30,7 +30,7 @@ LEAST = 10  # occurrences of a phrase
 HELD_PERCENT = 50  # a phrase goes if a longer one covers this share of it
 PHRASES_PER_LANGUAGE = 2000
 SHARDS = 2
-PLACE_BITS = 22
+PLACE_BITS = 24
 MARK_BITS = 26  # of a finer table of frequent phrases, one bit each
 NEVER = 255
 SCORE_UNIT = 1_000_000
