@@ -18,6 +18,8 @@ from villus.functions.columns import quote
 BLOCK_BYTES = 1 << 19  # keeps the arrays of a block small
 BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
 TEXTS_PER_BATCH = 1000  # texts are long, and each batch lies in memory several times
+BATCH_SIZE = "spark.sql.execution.arrow.maxBytesPerBatch"
+BYTES_PER_BATCH = 8 << 20
 ASIDE = "__aside"
 BASE = np.uint64(0x9E3779B97F4A7C15)
 BYTE_VALUES = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64)
@@ -31,10 +33,12 @@ class Words(NamedTuple):
 
 
 def small_batches(docs: DataFrame) -> DataFrame:
-    """Have the session hand rows to Python in batches that suit long texts, unless its batches are smaller yet."""
+    """Have the session hand rows to Python in batches that suit long texts; its own limit stays if it is lower or in bytes."""
     conf = docs.sparkSession.conf
     if not 0 < int(conf.get(BATCH_ROWS)) <= TEXTS_PER_BATCH:
         conf.set(BATCH_ROWS, str(TEXTS_PER_BATCH))
+    if conf.get(BATCH_SIZE, None) is None:
+        conf.set(BATCH_SIZE, str(BYTES_PER_BATCH))
     return docs
 
 
