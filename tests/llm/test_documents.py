@@ -104,6 +104,14 @@ def test_contamination_equals_brute_force(spark, docs, texts):
     assert clean.where("contaminated or n_hit > 0").isEmpty()
 
 
+def test_contamination_groups_rows_without_their_texts(spark, docs):
+    benchmark = spark.createDataFrame([("a", "ka-LO mina")], "item_id string, text string")
+    found = contamination.find_contamination(docs.withColumnRenamed("id", "doc_id"), benchmark)
+    plan = found._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    grouped = [line for line in plan if "Aggregate [row#" in line]
+    assert grouped and not any(re.search(r"\bw#", line) for line in grouped)
+
+
 def test_search_equals_scoring_everything(docs, texts):
     counts = [Counter(re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lower(t))) for t in texts]
     having = Counter(w for c in counts for w in c)

@@ -76,19 +76,22 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     inside = (F.col("place") >= 0) & (F.col("start") + F.col("length") <= F.size("w"))
     places = places.withColumn("key", F.when(inside, passage(F.col("start"), kind)))
     verified = F.slice("w", F.col("start") + 1, F.size("passage")) == F.col("passage")
+    # The words end here: grouping may sort its rows, which must not hold whole texts.
+    hit = F.when(F.col("place") >= 0, F.struct("start", (F.col("start") + F.col("length")).alias("end"))).alias("hit")
     hits = reduce(
         DataFrame.unionAll,
         (
             places.join(F.broadcast(keys.where(F.pmod("key", F.lit(blocks)) == block)), "key", "left")
             .where((F.col("place") == -1) | (F.col("passage").isNotNull() & verified))
+            .select("row", "doc_id", F.size("w").alias("n_words"), hit, "items")
             for block in range(blocks)
         ),
     )
 
     found = hits.groupBy("row").agg(
         F.first("doc_id").alias("doc_id"),
-        F.max(F.size("w")).cast("long").alias("n_words"),
-        F.collect_set(F.when(F.col("place") >= 0, F.struct("start", (F.col("start") + F.col("length")).alias("end")))).alias("hits"),
+        F.max("n_words").cast("long").alias("n_words"),
+        F.collect_set("hit").alias("hits"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items"),
     )
     covered = F.aggregate(
