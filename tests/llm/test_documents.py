@@ -112,6 +112,15 @@ def test_contamination_groups_rows_without_their_texts(spark, docs):
     assert grouped and not any(re.search(r"\bw#", line) for line in grouped)
 
 
+def test_dropping_contaminated_documents_moves_no_texts(spark, docs, texts, scratch):
+    spark.createDataFrame([("a", texts[3])], "item_id string, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    docs.withColumnRenamed("id", "doc_id").write.parquet(f"{scratch}/documents.parquet")
+    kept = contamination.drop_contaminated(spark, spark.read.parquet(f"{scratch}/documents.parquet"), scratch)
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+    assert {3} <= set(range(len(texts))) - {r.doc_id for r in kept.collect()} < set(range(len(texts)))
+
+
 def test_search_equals_scoring_everything(docs, texts):
     counts = [Counter(re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lower(t))) for t in texts]
     having = Counter(w for c in counts for w in c)

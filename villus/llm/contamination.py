@@ -12,6 +12,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from villus.session import staged
+
 WINDOW = 13
 CONTAMINATED_SHARE = 20  # one hit word in this many contaminates a document
 BROADCAST_WINDOWS = 300_000  # about 100 MB; a larger benchmark is probed in several blocks
@@ -125,5 +127,6 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Data
     """Documents without the contaminated ones; rows that share an id go together, those without one by their text."""
     key = F.coalesce(F.col("doc_id").cast("string"), F.sha2("text", 256))
     found = find_contamination(docs.select(key.alias("doc_id"), "text"), spark.read.parquet(f"{folder}/benchmark.parquet"))
-    dropped = found.where("contaminated").select(F.col("doc_id").alias("__dropped")).distinct()
+    # Staged, their number is known before the texts would be moved to join them.
+    dropped = staged(found.where("contaminated").select(F.col("doc_id").alias("__dropped")).distinct(), "contaminated")
     return docs.join(dropped, key == dropped["__dropped"], "left_anti").select(docs.columns)
