@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from collections import Counter
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -230,3 +232,14 @@ def test_source_tables_with_missing_or_mistyped_columns_fail(spark, data_dir):
         conform_source(animals.drop("pen"), TABLES["animals_prod"])
     with pytest.raises(ValueError, match="'pen' is bigint, declared int"):
         conform_source(animals.withColumn("pen", F.col("pen").cast("long")), TABLES["animals_prod"])
+
+
+@pytest.mark.parametrize("kind", ["pets"])
+def test_wide_matrices_have_few_rows_in_a_row_group(spark, data_dir, scratch, monkeypatch, kind):
+    monkeypatch.setattr(publish, "CELLS_PER_ROW_GROUP", 2000)
+    project = {"prod": "PRJ0000001", "pets": "PRJ0000002"}[kind]
+    table = publish.publish_project(spark, f"{data_dir}/sf0.01", project, kind, otu=True, output_root=scratch, name=f"wide_{kind}")
+    labels = table.select(F.size("Samples")).first()[0]
+    files = [pq.ParquetFile(f).metadata for f in Path(scratch).rglob("*.parquet")]
+    groups = [f.row_group(i).num_rows for f in files for i in range(f.num_row_groups)]
+    assert sum(groups) == table.count() and max(groups) * labels <= 2000
