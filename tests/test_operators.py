@@ -234,7 +234,7 @@ def test_source_tables_with_missing_or_mistyped_columns_fail(spark, data_dir):
         conform_source(animals.withColumn("pen", F.col("pen").cast("long")), TABLES["animals_prod"])
 
 
-@pytest.mark.parametrize("kind", ["pets"])
+@pytest.mark.parametrize("kind", ["prod", "pets"])
 def test_wide_matrices_have_few_rows_in_a_row_group(spark, data_dir, scratch, monkeypatch, kind):
     monkeypatch.setattr(publish, "CELLS_PER_ROW_GROUP", 2000)
     project = {"prod": "PRJ0000001", "pets": "PRJ0000002"}[kind]
