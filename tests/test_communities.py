@@ -249,3 +249,15 @@ def test_log_gamma(spark):
     values = [1.0, 1.5, 2.0, 7.0, 100.0, 1e6]
     found = spark.createDataFrame([(v,) for v in values], "x double").select("x", distributions.log_gamma(F.col("x")).alias("y")).collect()
     assert all(math.isclose(r.y, math.lgamma(r.x), rel_tol=1e-12, abs_tol=1e-12) for r in found)
+
+
+@pytest.mark.parametrize("query", [communities.rarefied_diversity])
+def test_counts_move_by_sample_only(spark, folder, query):
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with more animals than can be broadcast
+    try:
+        plan = query(spark, folder)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    moves = [line for line in plan.splitlines() if "Exchange hashpartitioning(" in line]
+    assert moves and not any("sampleid#" in line for line in moves)
