@@ -251,7 +251,7 @@ def test_log_gamma(spark):
     assert all(math.isclose(r.y, math.lgamma(r.x), rel_tol=1e-12, abs_tol=1e-12) for r in found)
 
 
-@pytest.mark.parametrize("query", [communities.rarefied_diversity])
+@pytest.mark.parametrize("query", [communities.taxa_abundance, communities.rarefied_diversity])
 def test_counts_move_by_sample_only(spark, folder, query):
     limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with more animals than can be broadcast
