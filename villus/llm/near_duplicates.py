@@ -34,6 +34,7 @@ SHARED = 3  # first shingles that a pair must share, for which as many more are
 LEVEL_BITS = 22  # size of the table that tells common shingles from rare ones
 LOCALLY_COMMON = 2
 TEXTS_AT_ONCE = 10_000
+SHINGLES_AT_ONCE = 1 << 22
 BITMAP_LONGS = 4
 
 # One for each word of a shingle.
@@ -67,16 +68,33 @@ def shingle_sets(column: pa.Array, size: int) -> Iterator[np.ndarray]:
                 yield np.empty(0, np.uint64)
 
 
+def _repeated(sets: list[np.ndarray]) -> pa.RecordBatch:
+    """The shingles that LOCALLY_COMMON or more of the sets hold, and how many do."""
+    values = np.concatenate([np.empty(0, np.uint64), *sets])
+    values.sort()
+    first = np.flatnonzero(np.diff(values, prepend=~values[:1]))
+    counts = np.diff(first, append=len(values))
+    often = counts >= LOCALLY_COMMON
+    return pa.record_batch({"shingle": values[first[often]].view(np.int64), "n": counts[often]})
+
+
 def _common(words: int):
-    """Shingles that several different texts of some thousand share, and how many do."""
+    """Shingles that several different texts of some thousand share, and how many do.
+
+    Only the sets are held meanwhile, and fewer texts' where these are long.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in texts.gathered(batches, TEXTS_AT_ONCE):
-            sets = (values for batch in part for values in shingle_sets(batch.column("text"), words))
-            sets = {(len(values), np.sum(texts.mix(values))): values for values in sets}.values()  # copies count once
-            values, counts = np.unique(np.concatenate([np.empty(0, np.uint64), *sets]), return_counts=True)
-            often = counts >= LOCALLY_COMMON
-            yield pa.record_batch({"shingle": values[often].view(np.int64), "n": counts[often]})
+        sets, rows, size = {}, 0, 0
+        for batch in batches:
+            for values in shingle_sets(batch.column("text"), words):
+                if sets.setdefault((len(values), np.sum(texts.mix(values))), values) is values:  # copies count once
+                    size += len(values)
+                rows += 1
+                if rows >= TEXTS_AT_ONCE or size >= SHINGLES_AT_ONCE:
+                    yield _repeated(list(sets.values()))
+                    sets, rows, size = {}, 0, 0
+        yield _repeated(list(sets.values()))
 
     return run
 
@@ -90,9 +108,9 @@ def common_levels(docs: DataFrame, words: int) -> np.ndarray:
     bucket = F.col("shingle").bitwiseAND(F.lit((1 << LEVEL_BITS) - 1)).cast("int").alias("bucket")
     levels = counts.groupBy(bucket).agg(F.ceil(F.log2(F.max("n"))).alias("level"))
     byte = F.expr("shiftleft(level, (bucket & 7) * 8)")  # eight levels reach the driver in one number
-    packed = levels.groupBy(F.shiftright("bucket", 3).alias("part")).agg(F.bit_or(byte).alias("levels")).toPandas()
+    packed = levels.groupBy(F.shiftright("bucket", 3).alias("part")).agg(F.bit_or(byte).alias("levels")).toArrow()
     table = np.zeros((1 << LEVEL_BITS) // 8, "<i8")
-    table[packed["part"]] = packed["levels"]
+    table[packed["part"].to_numpy()] = packed["levels"].to_numpy()
     return table.view(np.uint8)
 
 
