@@ -4,8 +4,10 @@ import os
 import random
 import re
 from collections import Counter, defaultdict
+from hashlib import sha256
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from villus.llm import alignment, packing, phrases, tokens
@@ -165,3 +167,18 @@ def test_parts_of_a_long_text_count_each_phrase_once(monkeypatch):
     whole = counted()
     monkeypatch.setattr(phrases, "CHUNK_BYTES", 50)
     assert counted() == whole and whole["long"] == 500
+
+
+def test_groups_of_large_ids_are_spelled():
+    one = {"tokens_a": [[300_000, 5]], "tokens_b": [[70_000]], "ends_a": [[2]], "ends_b": [[1]]}
+    batch = pa.record_batch({"id": [1], **{k: pa.array(v, pa.list_(pa.int32())) for k, v in one.items()}, "links": [[1, 2]], "times": [[1, 1]]})
+    (found,) = alignment._described([batch])
+    assert found["groups_sha256"].to_pylist() == [sha256(b"300000,5|70000").hexdigest()]
+
+
+def test_exact_ids_remember_fewer_chunks(monkeypatch):
+    monkeypatch.setattr(tokens, "CACHED_EXACT_CHUNKS", 2)
+    ids = tokens.ChunkIds(lambda chunks: [[chunk[0]] for chunk in chunks], [bytes([i]) for i in range(256)])
+    for chunk in (b"a", b"b", b"c", b"d"):
+        assert ids([chunk])[0].tolist() == [chunk[0]]
+    assert len(ids.known) == 1

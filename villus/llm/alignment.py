@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 from villus.llm import texts, tokens
 from villus.session import staged
 
-BLOCK_BYTES = 1 << 21
-LANE_BYTES = 1 << 12  # a longer text advances at several places at once
+BLOCK_BYTES = 1 << 19  # a block's tokens take some hundred times as much memory
+LANE_BYTES = 1 << 10  # a longer text advances at several places at once
 COMMON_LINKS = 1 << 18  # links with the highest counts, which every task holds
 ID_BITS = 24  # a link is one number: the first vocabulary's id, then the second's
 
@@ -169,16 +169,16 @@ def _flat(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 @lru_cache(maxsize=2)
-def _spellings(ends: str) -> np.ndarray:
-    """Text of each number below 2**18 with a comma behind it, then with `ends` behind it."""
-    return np.array([f"{i}{mark}" for i in range(1 << 18) for mark in (",", ends)], object)
+def _spellings(ends: str, bits: int) -> np.ndarray:
+    """Text of each number below 2**bits with a comma behind it, then with `ends` behind it."""
+    return np.array([f"{i}{mark}" for i in range(1 << bits) for mark in (",", ends)], object)
 
 
 def _described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Counts and a digest of each text's groups: `a1,a2|b1;a3|b2,b3`."""
-    written = [_spellings("|"), _spellings(";")]
     for batch in batches:
         ids, offsets = zip(*(_flat(batch.column(f"tokens_{side}")) for side in "ab"), strict=True)
+        written = [_spellings(ends, max(16, int(x.max(initial=0)).bit_length())) for ends, x in zip("|;", ids, strict=True)]
         ends, groups = zip(*(_flat(batch.column(f"ends_{side}")) for side in "ab"), strict=True)
         last = [np.zeros(len(x), bool) for x in ids]
         for side in (0, 1):
@@ -255,8 +255,8 @@ def score_links(aligned: DataFrame, common_links: int = COMMON_LINKS) -> DataFra
     """
     spark = aligned.sparkSession
     counts = staged(link_counts(aligned), "link-scores")
-    top = counts.orderBy(F.desc("n"), "link").limit(common_links).toPandas().sort_values("link")
-    common = spark.sparkContext.broadcast(tuple(top[c].to_numpy(np.int64) for c in ("link", "n", "best")))
+    top = counts.orderBy(F.desc("n"), "link").limit(common_links).toArrow().sort_by("link")
+    common = spark.sparkContext.broadcast(tuple(top[c].cast("int64").to_numpy() for c in ("link", "n", "best")))
     columns = "row long, count_sum long, n_best long, links array<long>, times array<long>"
     scored = staged(aligned.select("row", "links", "times").mapInArrow(_scored(common), columns), "scored-links")
     rare = scored.select("row", F.explode(F.arrays_zip("links", "times")).alias("x")).select("row", "x.links", "x.times")

@@ -20,6 +20,7 @@ import pyarrow as pa
 from villus.llm.texts import ascii_lower_table
 
 CACHED_CHUNKS = 500_000  # a worker forgets all chunks beyond this number
+CACHED_EXACT_CHUNKS = 200_000  # the same for exact ids, which a worker needs from two vocabularies at once
 
 # Chunks of these letters alone (a-z, and those of Latin-1) are one unit to a byte-level tokenizer.
 PLAIN_WORD = re.compile(rb" ?(?:[A-Za-z]|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf])+")
@@ -115,13 +116,14 @@ class ChunkIds:
     def __init__(self, encode: Encoder, spelled: list[bytes] | None = None):
         self.encode = encode
         self.spelled = spelled
+        self.most = CACHED_CHUNKS if spelled is None else CACHED_EXACT_CHUNKS
         self.known: dict[bytes, bytes] = {}
 
     def __call__(self, chunks: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all chunks in one array, and where each chunk's start."""
         found = list(map(self.known.get, chunks))
         if None in found:
-            if len(self.known) > CACHED_CHUNKS:
+            if len(self.known) > self.most:
                 self.known.clear()
             new = [i for i, ids in enumerate(found) if ids is None]
             spelled = self.spelled
