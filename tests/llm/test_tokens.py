@@ -169,6 +169,17 @@ def test_parts_of_a_long_text_count_each_phrase_once(monkeypatch):
     assert counted() == whole and whole["long"] == 500
 
 
+def test_counting_moves_numbers_only():
+    def every(n, at, hashes):
+        return np.ones(len(at), bool)
+
+    rows = pa.record_batch({"lang": ["en", "de"], "text": ["one two. one two", "one two"]})
+    found = pa.Table.from_batches(phrases._scan(every, False)([rows]))
+    assert found.schema.names == ["key", "n"]
+    counts = Counter((key & 3, n) for key, n in zip(found["key"].to_pylist(), found["n"].to_pylist(), strict=True))
+    assert counts == {(1, 2): 2, (2, 2): 1, (1, 1): 2, (2, 1): 1}
+
+
 def test_groups_of_large_ids_are_spelled():
     one = {"tokens_a": [[300_000, 5]], "tokens_b": [[70_000]], "ends_a": [[2]], "ends_b": [[1]]}
     batch = pa.record_batch({"id": [1], **{k: pa.array(v, pa.list_(pa.int32())) for k, v in one.items()}, "links": [[1, 2]], "times": [[1, 1]]})

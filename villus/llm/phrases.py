@@ -32,6 +32,7 @@ PHRASES_PER_LANGUAGE = 2000
 SHARDS = 2
 PLACE_BITS = 24
 MARK_BITS = 26  # of a finer table of frequent phrases, one bit each
+KEY_BITS = 44  # of a phrase while it is counted: the start of its hash, then its number of words in two bits
 NEVER = 255
 SCORE_UNIT = 1_000_000
 CHUNK_BYTES = 1 << 20
@@ -83,7 +84,7 @@ def _places(keys: np.ndarray) -> np.ndarray:
 
 
 def _phrases(data: np.ndarray, carried: int, language: np.uint64, wanted: Wanted, spelled: bool) -> Iterator[dict]:
-    """The phrases of `data` that `wanted` picks, each once: words, key and n, or the phrase itself in place of key."""
+    """The phrases of `data` that `wanted` picks, each once: key and n, or words, phrase and n."""
     found = texts.words(data, np.array([0, len(data)]), WORD_BYTES)
     count = len(found.start)
     if not count:
@@ -103,13 +104,15 @@ def _phrases(data: np.ndarray, carried: int, language: np.uint64, wanted: Wanted
         if spelled:
             parts = [words.take(pa.array(at + i)) for i in range(n)]
             counted = (pc.binary_join_element_wise(*parts, " ") if n > 1 else parts[0]).value_counts()
-            phrases, counts = counted.field("values"), counted.field("counts")
+            yield {"words": np.full(len(counted), n, np.int8), "phrase": counted.field("values"), "n": counted.field("counts")}
         else:
-            phrases, counts = np.unique(hashes[n - 1][at].view(np.int64), return_counts=True)
-        yield {"words": np.full(len(counts), n, np.int8), "phrase" if spelled else "key": phrases, "n": counts}
+            keys, counts = np.unique(hashes[n - 1][at] >> np.uint64(66 - KEY_BITS), return_counts=True)
+            yield {"key": (keys << np.uint64(2) | np.uint64(n)).view(np.int64), "n": counts}
 
 
 def _scan(wanted: Wanted, spelled: bool):
+    """Count the phrases that `wanted` picks; if they are spelled, a row without a phrase counts all words."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in texts.gathered(batches, TEXTS_AT_ONCE):
             rows = pa.Table.from_batches(part)
@@ -117,9 +120,13 @@ def _scan(wanted: Wanted, spelled: bool):
                 own = rows.filter(pc.equal(rows.column("lang"), language)).column("text")
                 data = np.frombuffer("\n".join(own.to_pylist()).encode(), np.uint8)
                 key = np.uint64(reduce(lambda h, byte: (h * 1_000_003 + byte) % 2**64, language.encode(), 1))
+                if spelled:
+                    inside = WORD_BYTES[data]
+                    size = np.count_nonzero(inside) - np.count_nonzero(inside[1:] & inside[:-1])
+                    yield pa.record_batch({"lang": [language], "words": pa.array([0], pa.int8()), "phrase": pa.nulls(1, pa.string()), "n": [size]})
                 for chunk, carried in _word_chunks(data):
                     for columns in _phrases(chunk, carried, key, wanted, spelled):
-                        yield pa.record_batch({"lang": pa.repeat(language, len(columns["n"])), **columns})
+                        yield pa.record_batch({"lang": pa.repeat(language, len(columns["n"])), **columns} if spelled else columns)
 
     return run
 
@@ -148,7 +155,7 @@ def _marked(table) -> Wanted:
 
 
 class Counted(NamedTuple):
-    phrases: DataFrame  # lang, phrase, words and n
+    phrases: DataFrame  # lang, phrase, words and n; a written table
     sizes: DataFrame  # lang and how many words it has
 
 
@@ -168,33 +175,37 @@ def count_phrases(docs: DataFrame, least: int = LEAST, shards: int = SHARDS) ->
 
     def places(sums: DataFrame, bits: int) -> np.ndarray:
         """A bit for each of 2**bits places, set where a frequent phrase stands; eight to a byte."""
-        bit = F.expr(f"shiftleft(1L, cast(shiftrightunsigned(key, {64 - bits}) & 63 as int))")
-        part = F.shiftrightunsigned("key", 64 - bits + 6).alias("part")
-        rows = sums.where(F.col("n") >= least).groupBy(part).agg(F.bit_or(bit).alias("bits")).toPandas()
+        bit = F.expr(f"shiftleft(1L, cast(shiftright(key, {KEY_BITS - bits}) & 63 as int))")
+        part = F.shiftright("key", KEY_BITS - bits + 6).alias("part")
+        rows = sums.where(F.col("n") >= least).groupBy(part).agg(F.bit_or(bit).alias("bits")).toArrow()
         table = np.zeros((1 << bits) // 64, "<i8")
-        table[rows["part"].to_numpy(np.int64)] = rows["bits"]
+        table[rows["part"].to_numpy()] = rows["bits"].to_numpy()
         return table.view(np.uint8)
 
+    words = F.col("key").bitwiseAND(F.lit(3))
+
     for step in range(LONGEST * shards):
         scan = docs.where(F.col("shard") == step % shards).select("lang", "text")
-        found = scan.mapInArrow(_scan(_in_turn(spark.sparkContext.broadcast(reached), step, shards), False), "lang string, words byte, key long, n long")
-        found = staged(found.groupBy("lang", "words", "key").agg(F.sum("n").alias("n")), "phrase-counts")
+        table = spark.sparkContext.broadcast(reached)
+        found = scan.mapInArrow(_scan(_in_turn(table, step, shards), False), "key long, n long")
+        found = staged(found.groupBy("key").agg(F.sum("n").alias("n")), "phrase-counts")
+        table.destroy()  # each step has its own
         counted.append(found)
-        fresh = places(found.where(F.col("words") < LONGEST), PLACE_BITS)
+        fresh = places(found.where(words < LONGEST), PLACE_BITS)
         length, rest = divmod(step + 1, shards)
         if rest == 0:  # all phrases of this length have had their round
-            whole = reduce(DataFrame.union, counted).where(F.col("words") == length)
+            whole = reduce(DataFrame.union, counted).where(words == length)
             whole = staged(whole.groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= least), "frequent-phrases")
             frequent |= places(whole, MARK_BITS)
             fresh |= places(whole, PLACE_BITS)
         fresh = np.unpackbits(fresh, bitorder="little").astype(bool)
         reached = np.where(fresh & (reached == NEVER), np.uint8(step), reached)
 
-    sizes = reduce(DataFrame.union, counted).where("words = 1").groupBy("lang").agg(F.sum("n").alias("size"))
     marked = _marked(spark.sparkContext.broadcast(frequent))
     phrases = docs.select("lang", "text").mapInArrow(_scan(marked, True), "lang string, words byte, phrase string, n long")
-    phrases = phrases.groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-    return Counted(phrases, sizes)
+    phrases = phrases.groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n")).where((F.col("n") >= least) | (F.col("words") == 0))
+    phrases = staged(phrases, "phrases")
+    return Counted(phrases.where("words > 0"), phrases.where("words = 0").select("lang", F.col("n").alias("size")))
 
 
 def _join(words: str, first: Column | int, count: Column | int) -> Column:
@@ -218,7 +229,7 @@ def mine_phrases(
     """
     docs = docs.select(F.coalesce("lang", F.lit(UNKNOWN)).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
     counted = count_phrases(docs, least, shards)
-    frequent = staged(counted.phrases, "phrases")
+    frequent = counted.phrases
 
     split = F.split("phrase", " ")
     found = frequent.where("words > 1").select("lang", "phrase", F.col("n").alias("a"), F.col("words").cast("int"), split.alias("parts"))
