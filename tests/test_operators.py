@@ -243,3 +243,15 @@ def test_wide_matrices_have_few_rows_in_a_row_group(spark, data_dir, scratch, mo
     files = [pq.ParquetFile(f).metadata for f in Path(scratch).rglob("*.parquet")]
     groups = [f.row_group(i).num_rows for f in files for i in range(f.num_row_groups)]
     assert sum(groups) == table.count() and max(groups) * labels <= 2000
+
+
+def test_wide_matrices_have_small_pages(spark, scratch):
+    names = F.transform(F.sequence(F.lit(1), F.lit(30_000)), lambda i: F.format_string("sample %040d", i))
+    rows = spark.range(10, numPartitions=1).select(F.map_from_arrays(names, F.array_repeat(F.lit(0.0), 30_000)).alias("Samples"))
+    folder = publish.export_parquet(rows, scratch, publish.OTU_MATRIX, "pages", labels=30_000)
+    jvm = spark.sparkContext._jvm
+    (file,) = (jvm.org.apache.hadoop.fs.Path(str(f)) for f in Path(folder).rglob("*.parquet"))
+    reader = jvm.org.apache.parquet.hadoop.ParquetFileReader.open(spark.sparkContext._jsc.hadoopConfiguration(), file)
+    keys = reader.getRowGroups()[0].getColumns()[0]
+    assert reader.readOffsetIndex(keys).getPageCount() >= 5
+    reader.close()
