@@ -75,6 +75,20 @@ def test_groups_meet_whichever_of_them_leads_a_bucket(spark):
     assert [tuple(sorted(r)) for r in near_duplicates._open_pairs(index, groups, 85).collect()] == [(10, 20)]
 
 
+def test_crowded_texts_that_differ_enough_are_not_compared(spark, monkeypatch):
+    chance, rows = random.Random(8), []
+    for i in range(24):  # texts that have most shingles in common, but not 85 %
+        words = [f"w{j}" for j in range(700)]
+        for j in range(chance.randrange(28), 700, 28):
+            words[j] = f"own{i}-{j}"
+        rows.append((i, " ".join(words)))
+    compared, verify = [], near_duplicates._verify
+    monkeypatch.setattr(near_duplicates, "_verify", lambda pairs, *rest: compared.append(pairs.count()) or verify(pairs, *rest))
+    found = near_duplicates.group_near_duplicates(spark.createDataFrame(rows, "id long, text string")).collect()
+    assert {r.id: r.component for r in found} == {i: i for i in range(24)}
+    assert compared[1] == 0
+
+
 def test_components_of_a_chain_and_a_ring(spark):
     links = [(i, i + 1) for i in range(1, 30)] + [(50, 52), (52, 51), (51, 50), (60, 60)]
     found = connected_components(spark.createDataFrame(links, "a long, b long")).collect()

@@ -9,7 +9,8 @@ A first round compares each entry of the index with one other only, which
 joins most copies.  The second takes every remaining pair that could still
 connect two components, so that no connection is lost and large groups of
 copies are never compared pair by pair.  A bitmap of each set bounds from below
-how far two sets differ; pairs that it rules out are never made.
+how far two sets differ; pairs that it rules out are never made.  Where many
+groups meet under one shingle, finer bitmaps tell them apart.
 """
 
 from __future__ import annotations
@@ -36,6 +37,8 @@ LOCALLY_COMMON = 2
 TEXTS_AT_ONCE = 10_000
 SHINGLES_AT_ONCE = 1 << 22
 BITMAP_LONGS = 4
+CROWD = 16  # groups under one shingle from which on they get finer bitmaps
+FINER_LONGS = 16
 
 # One for each word of a shingle.
 FACTORS = np.array(
@@ -118,11 +121,23 @@ def _least_overlap(size: int, percent: int) -> int:
     return -(-percent * size // 100)
 
 
-def _describe(levels, words: int, percent: int):
-    """Size, signature, first shingles and bitmap of each text's set.
+def _bitmap(values: np.ndarray, longs: int) -> np.ndarray:
+    """64 * `longs` bits, each of which tells whether an odd number of shingles falls on it."""
+    odd = np.bincount((values >> np.uint64(40)).astype(np.int64) % (64 * longs), minlength=64 * longs) & 1
+    return np.packbits(odd.astype(bool)).view(np.int64)
 
-    A bit of the bitmap tells whether an odd number of shingles falls on it.
-    """
+
+def _finer_bitmaps(words: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [_bitmap(values, FINER_LONGS) for values in shingle_sets(batch.column("text"), words)]
+            yield pa.record_batch({"a": batch.column("id"), "finer": pa.array(found, pa.list_(pa.int64()))})
+
+    return run
+
+
+def _describe(levels, words: int, percent: int):
+    """Size, signature, first shingles and bitmap of each text's set."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = levels.value
@@ -135,8 +150,7 @@ def _describe(levels, words: int, percent: int):
                 sizes.append(n)
                 sums.append((np.sum(texts.mix(values)), np.bitwise_xor.reduce(texts.mix(values + np.uint64(1)), initial=np.uint64(0))))
                 firsts.append(values[order[:length]].view(np.int64))
-                odd = np.bincount((values >> np.uint64(40)).astype(np.int64) % (64 * BITMAP_LONGS), minlength=64 * BITMAP_LONGS) & 1
-                bitmaps.append(np.packbits(odd.astype(bool)).view(np.int64))
+                bitmaps.append(_bitmap(values, BITMAP_LONGS))
             pairs = np.array(sums, np.uint64).reshape(-1, 2).view(np.int64)
             yield pa.record_batch(
                 {
@@ -177,11 +191,15 @@ def _may_match(percent: int) -> Column:
     """Whether sets of n and m shingles with bitmap and bitmap_b can be similar.
 
     Each shingle that only one set has changes one bit, so the sets differ in as
-    many shingles as the bitmaps in bits, at least.
+    many shingles as the bitmaps in bits, at least.  A finer bitmap may follow the
+    first one; it counts where both sets have it.
     """
     close = (F.col("n") * 100 >= F.col("m") * percent) & (F.col("m") * 100 >= F.col("n") * percent)
-    bits = [F.bit_count(F.get("bitmap", F.lit(i)).bitwiseXOR(F.get("bitmap_b", F.lit(i)))) for i in range(BITMAP_LONGS)]
-    return close & (reduce(Column.__add__, bits) * (100 + percent) <= (F.col("n") + F.col("m")) * (100 - percent))
+    bits = [F.bit_count(F.get("bitmap", F.lit(i)).bitwiseXOR(F.get("bitmap_b", F.lit(i)))) for i in range(BITMAP_LONGS + FINER_LONGS)]
+    for part in (bits[:BITMAP_LONGS], bits[BITMAP_LONGS:]):
+        few = reduce(Column.__add__, part) * (100 + percent) <= (F.col("n") + F.col("m")) * (100 - percent)
+        close &= F.coalesce(few, F.lit(True))
+    return close
 
 
 def _shares_enough(percent: int) -> Column:
@@ -240,7 +258,8 @@ def group_near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PE
     heads = sets.where("node = a").select("a", "n", F.explode("first").alias("shingle"))
     bucket = Window.partitionBy("shingle")
     index = heads.select("*", F.count("*").over(bucket).alias("rows"), F.min("a").over(bucket).alias("pivot"))
-    index = staged(index.where("rows > 1").drop("rows"), "shingle-index")
+    index = index.where("rows > 1").select("a", "n", "shingle", "pivot", (F.col("rows") > CROWD).alias("crowded"))
+    index = staged(index, "shingle-index")
 
     stars = index.where("a <> pivot").groupBy(F.col("pivot").alias("a"), F.col("a").alias("b")).agg(F.count("*").alias("shared"))
     partners = leaders.select(F.col("a").alias("b"), F.col("n").alias("m"), F.col("bitmap").alias("bitmap_b"))
@@ -256,12 +275,17 @@ def group_near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PE
         F.count("*").alias("sets"),
         F.min_by("bitmap", "node").alias("bitmap"),
     )
-    pairs = _open_pairs(index, groups, percent).union(groups.where("low <> high").select("a", F.col("a").alias("b")))
+    crowd = staged(index.where("crowded").select(F.col("a").alias("id")).distinct(), "crowded-groups")
+    finer = docs.select("id", "text").join(crowd, "id", "left_semi").mapInArrow(_finer_bitmaps(words), "a long, finer array<long>")
+    groups = groups.join(staged(finer.distinct(), "finer-bitmaps"), "a", "left")
+    groups = groups.withColumn("bitmap", F.concat("bitmap", F.coalesce("finer", F.array().cast("array<long>")))).drop("finer")
+    pairs = _open_pairs(index.drop("crowded"), groups, percent).union(groups.where("low <> high").select("a", F.col("a").alias("b")))
     names = {"a": "b", "node": "node_b", "n": "m", "bitmap": "bitmap_b", "component": "component_b"}
     others = placed.select(*(F.col(name).alias(other) for name, other in names.items()))
     pairs = pairs.join(placed, "a").join(others, "b").where((F.col("component") != F.col("component_b")) & _may_match(percent))
     pairs = pairs.select(F.least("node", "node_b").alias("a"), F.greatest("node", "node_b").alias("b")).distinct()
-    more = staged(_verify(pairs.join(tried, ["a", "b"], "left_anti"), docs, words, percent), "other-links")
+    pairs = staged(pairs.join(tried, ["a", "b"], "left_anti"), "other-pairs")  # of known size, so that few pairs move few texts
+    more = staged(_verify(pairs, docs, words, percent), "other-links")
     if not more.isEmpty():
         found = connected_components(found.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more))
 
