@@ -261,3 +261,12 @@ def test_counts_move_by_sample_only(spark, folder, query):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
     moves = [line for line in plan.splitlines() if "Exchange hashpartitioning(" in line]
     assert moves and not any("sampleid#" in line for line in moves)
+
+
+def test_taxa_need_no_table_of_all_taxa(spark, folder, monkeypatch):
+    monkeypatch.setattr(communities, "COUNTS_PER_PARTITION", 10)
+    parts = -(-LabTables(spark, folder).counts().count() // 10)
+    plan = communities.taxa_abundance(spark, folder)._jdf.queryExecution().executedPlan().toString()
+    assert any("hashpartitioning(Label#" in line and f", {parts})" in line for line in plan.splitlines())
+    above = plan.split("Generate ")[0]
+    assert "Exchange" not in above and "Aggregate" not in above
