@@ -15,6 +15,7 @@ from villus.functions.ids import concat_key, drop_last_chars, matches_sample_pat
 from villus.operators.order import rank_by
 from villus.plans import otu_matrix, publish, steps
 from villus.schemas import TABLES
+from villus.session import PAGE_CHECK_CONF
 from villus.sources.extracts import read_count_batches, scan_otu_counts
 from villus.sources.lab_tables import conform_source, dedupe_by_key, read_source, scan
 
@@ -255,3 +256,17 @@ def test_wide_matrices_have_small_pages(spark, scratch):
     keys = reader.getRowGroups()[0].getColumns()[0]
     assert reader.readOffsetIndex(keys).getPageCount() >= 5
     reader.close()
+
+
+def test_matrices_have_small_pages_wherever_they_are_written(spark, scratch):
+    spark.conf.unset(PAGE_CHECK_CONF)
+    cells = spark.range(30_000).select(
+        (F.col("id") % 8).cast("string").alias("OTU"), F.format_string("sample %040d", "id").alias("SampleID"), F.lit(1.0).alias("Value")
+    )
+    otu_matrix.otu_mean_matrix(cells, 0.0).coalesce(1).write.parquet(f"{scratch}/copy")
+    jvm = spark.sparkContext._jvm
+    (file,) = (jvm.org.apache.hadoop.fs.Path(str(f)) for f in Path(scratch).rglob("*.parquet"))
+    reader = jvm.org.apache.parquet.hadoop.ParquetFileReader.open(spark.sparkContext._jsc.hadoopConfiguration(), file)
+    pages = [reader.readOffsetIndex(c).getPageCount() for c in reader.getRowGroups()[0].getColumns()]
+    assert max(pages) >= 5
+    reader.close()
